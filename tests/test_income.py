@@ -1,0 +1,14 @@
+import pytest
+
+from ledgerloom.oracle import statements
+from ledgerloom.plans import reports
+from tests.compare import check_against_sql
+
+SQL = statements()
+
+
+@pytest.mark.parametrize("root_name", ["sf0001", "sf001", "odd"])
+def test_project_income_matches_sql(spark, request, root_name):
+    root = request.getfixturevalue(root_name)
+    df = reports.project_income_report(spark, root)
+    check_against_sql(df, root, SQL["project_income_report"])
