@@ -68,3 +68,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` with a reliable checkpoint so later stages reuse one result."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def work_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder for a job's written tables under the shared checkpoint folder."""
+    import uuid
+
+    base = checkpoint_dir(spark).rstrip("/")
+    return f"{base}/ledgerloom-work/{job}-{uuid.uuid4().hex}"
