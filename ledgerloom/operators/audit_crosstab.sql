@@ -1,0 +1,13 @@
+-- Audit issue counts by type and priority; the audit rows come from the combined audit statement.
+WITH audit AS (
+@data_audit
+),
+types(issue_type) AS (VALUES ('orphan_detail'), ('missing_product'), ('no_project'), ('no_marketing'),
+                             ('incomplete_assignment'))
+SELECT t.issue_type,
+       COUNT(a.id) FILTER (WHERE a.priority = 'high') AS high,
+       COUNT(a.id) FILTER (WHERE a.priority = 'medium') AS medium,
+       COUNT(a.id) FILTER (WHERE a.priority = 'low') AS low,
+       COUNT(a.id) AS total
+FROM types t LEFT JOIN audit a ON a.issue_type = t.issue_type
+GROUP BY t.issue_type

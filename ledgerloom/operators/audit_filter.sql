@@ -1,0 +1,6 @@
+-- High-priority audit rows with revenue.
+WITH audit AS (
+@data_audit
+)
+SELECT id, issue_type, product_sku, store_id, total_order_value, priority
+FROM audit WHERE priority = 'high' AND total_order_value > 0

@@ -1,0 +1,8 @@
+-- Marketing rows from 202607 on (three months before 2026-10-31), off-target, on Instagram or Snapchat.
+WITH report AS (
+@marketing_income_report
+)
+SELECT account_id, report_period, channel_type, achievement_percent, total_income
+FROM report
+WHERE report_period >= '202607' AND (achievement_percent < 70 OR achievement_percent >= 100)
+  AND channel_type IN ('instagram', 'snapchat')

@@ -1,0 +1,11 @@
+-- Year and month by channel type with subtotals per (year, month) and per (year, channel type).
+WITH report AS (
+@marketing_income_report
+)
+SELECT period_year, period_month, channel_type, SUM(total_income) AS income, SUM(cost_amount) AS cost,
+       SUM(profit) AS profit, SUM(roi) AS roi_sum,
+       CASE WHEN SUM(cost_amount) > 0 THEN (SUM(total_income) - SUM(cost_amount)) / SUM(cost_amount) * 100.0
+            ELSE 0.0 END AS roi
+FROM report
+GROUP BY GROUPING SETS ((period_year, period_month, channel_type), (period_year, period_month),
+                        (period_year, channel_type))

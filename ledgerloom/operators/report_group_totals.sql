@@ -1,0 +1,9 @@
+-- Nested subtotals of the project income report by year, store and project, and a grand total.
+WITH report AS (
+@project_income_report
+)
+SELECT (3 - (GROUPING(period_year) + GROUPING(store_code) + GROUPING(project_id)))::INTEGER AS level,
+       period_year, store_code, project_id, SUM(total_income) AS total_income, SUM(target_amount) AS target_amount,
+       SUM(cost_amount) AS cost_amount, SUM(profit) AS profit, COUNT(*) AS row_count
+FROM report
+GROUP BY ROLLUP (period_year, store_code, project_id)

@@ -1,0 +1,8 @@
+-- The ten project-month rows with the highest ROI.
+WITH report AS (
+@project_income_report
+)
+SELECT ROW_NUMBER() OVER (ORDER BY roi DESC, report_period DESC, total_income DESC, project_id)::INTEGER AS rank,
+       project_id, report_period, roi, total_income, profit
+FROM report
+ORDER BY rank LIMIT 10

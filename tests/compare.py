@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -32,6 +33,8 @@ def _norm(value):
         return value
     if hasattr(value, "to_pydatetime"):
         return value.to_pydatetime().replace(tzinfo=None)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        return dt.datetime(value.year, value.month, value.day)
     if isinstance(value, dict):
         return tuple(sorted(value.items()))
     return value
