@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import hierarchy
+from ledgerloom.operators import assign, hierarchy, linking
+from ledgerloom.plans.ingest import write_and_read
 from ledgerloom.session import work_dir
 from ledgerloom.tables import Tables
 
@@ -58,3 +59,89 @@ def product_selection(spark: SparkSession, root: str, mode: str = "unassigned",
                       store: str | None = None, exclude_used: bool = False) -> DataFrame:
     """Products to assign: all, unassigned or incomplete."""
     return hierarchy.product_selection(Tables(spark, root), mode, kind, store, exclude_used)
+
+
+def clean_product_names(spark: SparkSession, root: str) -> DataFrame:
+    """Every order line's product name with its clean name."""
+    return linking.clean_product_names(Tables(spark, root)["order_detail"])
+
+
+def normalize_names(spark: SparkSession, root: str) -> DataFrame:
+    """Name match keys of line and product names."""
+    t = Tables(spark, root)
+    return linking.normalize_names(t["order_detail"], t["shop_product"])
+
+
+def trim_join_keys(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write both tables with trimmed join keys under ``out``; return changed-row counts."""
+    t = Tables(spark, root)
+    target = out or work_dir(spark, "trim_join_keys")
+    for name, columns in (("shop_order", linking.ORDER_KEY_COLUMNS), ("order_detail", linking.LINE_KEY_COLUMNS)):
+        linking.trimmed(t[name], columns).drop("_changed").write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+    return linking.trim_counts(t["shop_order"], t["order_detail"])
+
+
+def build_product_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Catalog products implied by the lines; the catalog with them appended is written."""
+    t = Tables(spark, root)
+    target = out or work_dir(spark, "build_product_catalog")
+    candidates = write_and_read(linking.catalog_candidates(t["order_detail"], t["shop_product"]),
+                                f"{target}/catalog_candidate.parquet")
+    catalog = t["shop_product"].unionByName(linking.new_catalog_rows(t["shop_product"], candidates))
+    catalog.write.mode("overwrite").parquet(f"{target}/shop_product.parquet")
+    return candidates
+
+
+def link_lines_to_products(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Link every line to a product; the linked line table is written under ``out``."""
+    t = Tables(spark, root)
+    target = out or work_dir(spark, "link_lines_to_products")
+    linking.linked_line_table(t["order_detail"], t["shop_product"]).write.mode("overwrite").parquet(
+        f"{target}/order_detail.parquet")
+    return linking.link_lines_to_products(t["order_detail"], t["shop_product"])
+
+
+def bulk_assign_section(spark: SparkSession, root: str, request: DataFrame, section_id: int,
+                        replace: bool = False, out: str | None = None) -> DataFrame:
+    """Assign the requested products (``product_id_int``) to one section.
+
+    The store check runs before anything is written: one product whose store differs
+    from the section's project store refuses the whole request (no rows, no write).
+    """
+    t = Tables(spark, root)
+    target = section_store(spark, t, section_id)
+    planned, mismatched = assign.bulk_assign_section(request, t["shop_product"], t["product_section"], target,
+                                                     section_id, replace)
+    if not mismatched.isEmpty():
+        return planned.limit(0)
+    dest = out or work_dir(spark, "bulk_assign_section")
+    written = write_and_read(planned, f"{dest}/section_assignment.parquet")
+    assign.apply_section_assignment(t["product_section"], written).write.mode("overwrite").parquet(
+        f"{dest}/product_section.parquet")
+    return written
+
+
+def section_store(spark: SparkSession, t: Tables, section_id: int) -> DataFrame:
+    return assign.section_store(t["shop_section"], t["shop_project"], t["shop_store"], section_id)
+
+
+def bulk_assign_marketing(spark: SparkSession, root: str, request: DataFrame, account_id: int,
+                          out: str | None = None) -> DataFrame:
+    """Add one account to the requested products; created pairs are appended and written."""
+    t = Tables(spark, root)
+    dest = out or work_dir(spark, "bulk_assign_marketing")
+    written = write_and_read(assign.bulk_assign_marketing(request, t["product_account"], account_id),
+                             f"{dest}/account_assignment.parquet")
+    assign.apply_marketing_assignment(t["product_account"], written).write.mode("overwrite").parquet(
+        f"{dest}/product_account.parquet")
+    return written
+
+
+def generate_period_targets(spark: SparkSession, root: str, plans: DataFrame, out: str | None = None) -> DataFrame:
+    """Expand target plans into period rows; created rows are appended to the target table."""
+    t = Tables(spark, root)
+    dest = out or work_dir(spark, "generate_period_targets")
+    written = write_and_read(assign.expand_target_plans(plans, t["period_target"]),
+                             f"{dest}/target_plan_rows.parquet")
+    assign.apply_targets(t["period_target"], written).write.mode("overwrite").parquet(f"{dest}/period_target.parquet")
+    return written
