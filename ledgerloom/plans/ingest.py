@@ -175,3 +175,26 @@ def parents_missing_details(spark: SparkSession, root: str) -> DataFrame:
     """Paid orders with a non-blank id and no order line yet (the detail fetch queue)."""
     t = Tables(spark, root)
     return api.parents_missing_details(t["shop_order"].where(F.col("payment_status") == "paid"), t["order_detail"])
+
+
+def incremental_api_ingest(spark: SparkSession, root: str, out: str | None = None,
+                           pages_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest landed list pages as a stream, resuming from the checkpoint under ``out``.
+
+    Each micro-batch commits a keyed delta; after the stream has caught up, the deltas are
+    compacted, the merged order table is written and the merged rows are returned. Run it
+    again with the same ``out`` to pick up newly landed files only.
+    """
+    from ledgerloom.streaming import orders
+
+    t = Tables(spark, root)
+    target = out or work_dir(spark, "incremental_api_ingest")
+    source = pages_path or t.path("landed_page")
+    orders.run_ingest(spark, source, f"{target}/order_state", f"{target}/checkpoint", max_files_per_trigger)
+    state = orders.OrderState(spark, f"{target}/order_state")
+    state.compact()
+    rows = write_and_read(orders.order_rows(spark, f"{target}/order_state", t["shop_order"]),
+                          f"{target}/order_merge.parquet")
+    api.apply_to_table(t["shop_order"], rows, api.ORDER_COLUMNS).write.mode("overwrite").parquet(
+        f"{target}/shop_order.parquet")
+    return rows.select(*ORDER_SYNC_COLUMNS)
