@@ -198,3 +198,21 @@ def incremental_api_ingest(spark: SparkSession, root: str, out: str | None = Non
     api.apply_to_table(t["shop_order"], rows, api.ORDER_COLUMNS).write.mode("overwrite").parquet(
         f"{target}/shop_order.parquet")
     return rows.select(*ORDER_SYNC_COLUMNS)
+
+
+def fetch_api_pages(spark: SparkSession, list_plans: DataFrame, detail_parents: DataFrame,
+                    out: str | None = None, parallelism: int | None = None, fetch=None) -> DataFrame:
+    """Fetch list pages and detail bodies and land them.
+
+    ``list_plans`` and ``detail_parents`` are as in :func:`api.page_requests` and
+    :func:`api.detail_requests`. Requests are spread over ``parallelism`` partitions (the
+    number of calls the APIs take at once; default the session's parallelism), fetched on
+    the executors, and appended to the landed-page table under ``out``, errors included.
+    Returns the landed rows of this fetch.
+    """
+    requests = api.page_requests(list_plans).unionByName(api.detail_requests(detail_parents))
+    slots = parallelism or spark.sparkContext.defaultParallelism
+    fetched = api.fetch_pages(requests.repartition(slots, "source", "page"), fetch)
+    target = out or work_dir(spark, "fetch_api_pages")
+    return write_and_read(fetched.select("source", "kind", "run_id", "page", "parent_id", "fetched_at", "body",
+                                         "error", "url"), f"{target}/landed_page.parquet", mode="append")
