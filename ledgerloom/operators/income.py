@@ -17,11 +17,13 @@ income and targets on (owner, period) instead of a cross join.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import kpi
-from ledgerloom.functions.dates import month_code, period_month, period_year
+from ledgerloom.functions.dates import month_code, period_month, period_year, ts_literal
 from ledgerloom.operators.joins import (join_orders, join_products, line_frame, order_frame,
                                         product_keys, with_line_key)
 from ledgerloom.tables import Tables
@@ -106,10 +108,31 @@ MEASURES = ["period", "report_period", "period_year", "period_month", "total_inc
             "product_count", "target_amount", "cost_amount", "achievement_percent", "profit", "roi"]
 
 
-def project_income_report(tables: Tables) -> DataFrame:
+def for_period(tables: Tables, period: str | None) -> Tables:
+    """Tables cut to what a report for one ``YYYYMM`` month can use: orders created in
+    that month (literal bounds, so Parquet skips other row groups) and that period's
+    targets. Other values, and None, leave the tables whole."""
+    if period is None or len(period) != 6 or period.endswith("00") or not period.isdigit():
+        return tables
+    year, month = int(period[:4]), int(period[4:])
+    start = dt.datetime(year, month, 1)
+    end = dt.datetime(year + month // 12, month % 12 + 1, 1)
+    orders = tables["shop_order"].where((F.col("order_created_at") >= ts_literal(start))
+                                        & (F.col("order_created_at") < ts_literal(end)))
+    targets = tables["period_target"].where(F.col("period") == period)
+    return tables.with_frames(shop_order=orders, period_target=targets)
+
+
+def _only(report: DataFrame, period: str | None) -> DataFrame:
+    return report if period is None else report.where(F.col("report_period") == period)
+
+
+def project_income_report(tables: Tables, period: str | None = None) -> DataFrame:
     """Per project and month: paid income, distinct orders and products, target, cost,
     achievement, profit and ROI; labelled with the project's smallest Arabic section
-    name and its store code. Target-only rows have a NULL ``period``."""
+    name and its store code. Target-only rows have a NULL ``period``. With ``period``,
+    only the rows whose ``report_period`` is that period (read from that month only)."""
+    tables = for_period(tables, period)
     rows = paid_income_rows(tables, owner_products(tables, "project"))
     aligned = align_income_targets(monthly_income(rows, "owner_id"), _targets(tables, "project"))
     sections = (tables["shop_section"].where(F.col("project_id").isNotNull())
@@ -122,21 +145,23 @@ def project_income_report(tables: Tables) -> DataFrame:
                 .select(F.col("id").alias("project_id"), "project_code", "project_name_ar",
                         "project_name_en", "section_name_ar", "store_code"))
     report = projects.join(aligned, projects["project_id"] == aligned["owner_id"])
-    return report.select("project_id", "project_code", "project_name_ar", "project_name_en",
-                         "section_name_ar", "store_code", *MEASURES)
+    return _only(report.select("project_id", "project_code", "project_name_ar", "project_name_en",
+                               "section_name_ar", "store_code", *MEASURES), period)
 
 
-def marketing_income_report(tables: Tables) -> DataFrame:
+def marketing_income_report(tables: Tables, period: str | None = None) -> DataFrame:
     """Per marketing account and month: the same measures as the project report, with
-    channel labels. A product in several accounts gives each its full income."""
+    channel labels. A product in several accounts gives each its full income. ``period``
+    as in :func:`project_income_report`."""
+    tables = for_period(tables, period)
     rows = paid_income_rows(tables, owner_products(tables, "account"))
     aligned = align_income_targets(monthly_income(rows, "owner_id"), _targets(tables, "account"))
     accounts = tables["mkt_account"].select(
         F.col("id").alias("account_id"), "account_code", F.col("name_ar").alias("account_name_ar"),
         F.col("name_en").alias("account_name_en"), "channel_name_ar", "channel_type")
     report = accounts.join(aligned, accounts["account_id"] == aligned["owner_id"])
-    return report.select("account_id", "account_code", "account_name_ar", "account_name_en",
-                         "channel_name_ar", "channel_type", *MEASURES)
+    return _only(report.select("account_id", "account_code", "account_name_ar", "account_name_en",
+                               "channel_name_ar", "channel_type", *MEASURES), period)
 
 
 def period_achievement(tables: Tables, match_store: bool = False) -> DataFrame:
