@@ -98,3 +98,39 @@ def recency_priority(latest: Column, as_of: Column) -> Column:
     return (F.when(latest >= as_of - F.expr("INTERVAL 30 DAYS"), F.lit("high"))
             .when(latest >= as_of - F.expr("INTERVAL 90 DAYS"), F.lit("medium"))
             .otherwise(F.lit("low")))
+
+
+_YMD = r"^(\d{4})-(\d{1,2})-(\d{1,2})$"
+_DMY = r"^(\d{1,2})[/-](\d{1,2})[/-](\d{4})$"
+
+
+def normalize_dates(raw: Column) -> Column:
+    """Parse date text, or NULL: ``YYYY-MM-DD`` (year first is always year-month-day),
+    ``DD/MM/YYYY`` or ``DD-MM-YYYY`` (day first keeps its year), or a time stamp that
+    :func:`parse_wall_clock` reads, its time dropped. Other formats are rejected."""
+    text = F.trim(raw)
+
+    def parts(pattern: str, y: int, m: int, d: int) -> Column:
+        def g(i: int) -> Column:
+            return F.regexp_extract(text, pattern, i).cast("int")
+
+        return F.when(text.rlike(pattern), F.try_make_timestamp_ntz(g(y), g(m), g(d), F.lit(0), F.lit(0), F.lit(0)))
+
+    stamp = F.coalesce(parts(_YMD, 1, 2, 3), parts(_DMY, 3, 2, 1), parse_wall_clock(raw))
+    return stamp.cast("date")
+
+
+MONTH_LABELS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
+
+def period_calendar(spark, first_year: int, as_of: dt.date, years_ahead: int = 2):
+    """The period dimension: per year from ``first_year`` to ``as_of``'s year plus
+    ``years_ahead``, the yearly code ``YYYY00`` labelled ``YYYY-00 (Yearly)`` and the twelve
+    month codes labelled like ``YYYY-01 (Jan)``."""
+    last = as_of.year + years_ahead
+    years = spark.range(first_year, last + 1).select(F.col("id").cast("int").alias("year"))
+    months = years.select("year", F.explode(F.sequence(F.lit(0), F.lit(12))).alias("month"))
+    labels = F.array(*[F.lit(x) for x in MONTH_LABELS])
+    label = F.when(F.col("month") == 0, F.lit("Yearly")).otherwise(F.element_at(labels, F.col("month")))
+    return months.select(F.format_string("%04d%02d", "year", "month").alias("period"), "year", "month",
+                         F.format_string("%04d-%02d (%s)", F.col("year"), F.col("month"), label).alias("label"))
