@@ -115,12 +115,24 @@ class OrderState:
         self._commit(version, True)
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: folders as they are; a single file as a glob
+    naming just that file in its folder (the source watches folders, not files)."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.getFileStatus(hadoop_path).isFile():
+        return path
+    return f"{hadoop_path.getParent().toString()}/{{{hadoop_path.getName()}}}"
+
+
 def run_ingest(spark: SparkSession, pages_path: str, state_root: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
     """Stream every landed file under ``pages_path`` not yet processed into the order state,
     then stop (``availableNow``). Rerunning with the same checkpoint resumes."""
     schema = spark.read.parquet(pages_path).schema
     reader = spark.readStream.schema(schema)
+    pages_path = stream_path(spark, pages_path)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(pages_path).where(F.col("kind") == "list")
