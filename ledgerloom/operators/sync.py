@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import strip_ws
+from ledgerloom.session import cut_lineage
 from ledgerloom.sources.api import mapped_orders
-from ledgerloom.sources.landed import page_metadata
+from ledgerloom.sources.landed import page_metadata, parsed
 
 # Stop rules of the page walk.
 EMPTY_STREAK_STOP = 3       # the third empty or unparsable page in a row ends the run
@@ -26,14 +27,15 @@ REASONS = ("repeat", "empty", "update_only", "total", "cap")
 
 
 def distinct_list_pages(pages: DataFrame) -> DataFrame:
-    """One copy per (source, run_id, page) of the list pages: the first landed copy."""
-    lists = pages.where(F.col("kind") == "list")
-    first = F.min_by(F.struct("fetched_at", "body"), F.struct("fetched_at", F.col("body").isNull(), "body"))
+    """One copy per (source, run_id, page) of the list pages, the first landed copy, with
+    its parsed ``doc`` (parsed here unless the pages carry it already)."""
+    lists = parsed(pages.where(F.col("kind") == "list"))
+    first = F.min_by(F.struct("fetched_at", "body", "doc"), F.struct("fetched_at", F.col("body").isNull(), "body"))
     return (lists.groupBy("source", "run_id", "page")
             .agg(first.alias("c"))
             .select("source", F.lit("list").alias("kind"), "run_id", "page",
                     F.lit(None).cast("string").alias("parent_id"), F.col("c.fetched_at").alias("fetched_at"),
-                    F.col("c.body").alias("body")))
+                    F.col("c.body").alias("body"), F.col("c.doc").alias("doc")))
 
 
 def known_order_keys(orders: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ def known_order_keys(orders: DataFrame) -> DataFrame:
 def page_facts(pages: DataFrame, orders: DataFrame) -> DataFrame:
     """Per distinct list page: parse state, item count, sorted id set, whether every item is
     a known order, and the run's known total pages as discovered up to that page."""
-    once = distinct_list_pages(pages)
+    once = cut_lineage(distinct_list_pages(pages))
     items = mapped_orders(once)
     known = known_order_keys(orders)
     flagged = (items.join(known, (items["order_id"] == known["k_order"]) & (items["store_id"] == known["k_store"]),
@@ -56,9 +58,8 @@ def page_facts(pages: DataFrame, orders: DataFrame) -> DataFrame:
                     F.array_sort(F.collect_set(F.col("order_id"))).alias("ids"),
                     F.bool_and(F.col("k_order").isNotNull()).alias("all_known")))
     meta = page_metadata(once).select("source", "run_id", "page", "total_pages")
-    parsed = once.select("source", "run_id", "page", "fetched_at",
-                         F.try_parse_json(F.col("body")).isNotNull().alias("parsable"))
-    facts = (parsed.join(meta, ["source", "run_id", "page"], "left")
+    parsable = once.select("source", "run_id", "page", "fetched_at", F.col("doc").isNotNull().alias("parsable"))
+    facts = (parsable.join(meta, ["source", "run_id", "page"], "left")
              .join(flagged, ["source", "run_id", "page"], "left")
              .select("source", "run_id", "page", "fetched_at", "parsable", "total_pages",
                      F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -142,7 +143,8 @@ def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
     earlier item of the same run has it; later items of a key count as updates. Items
     with a blank id are skipped; pages with a NULL or unparsable body are errors.
     """
-    walked = walked_pages(pages, orders)
+    once = cut_lineage(distinct_list_pages(pages))
+    walked = cut_lineage(walked_pages(once, orders))
     items = mapped_orders(walked)
     blank_id = F.col("order_id").isNull() | (F.col("order_id") == "")
     keyed = items.where(~blank_id & ~F.col("blank_key"))
@@ -158,7 +160,7 @@ def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
                     F.sum(F.when(~blank_id & ~F.col("blank_key"), 1).otherwise(0)).alias("keyed_items")))
     runs = (walked.groupBy("source", "run_id")
             .agg(F.max("fetched_at").alias("sync_datetime"),
-                 F.sum(F.when(F.try_parse_json(F.col("body")).isNull(), 1).otherwise(0)).alias("errors")))
+                 F.sum(F.when(F.col("doc").isNull(), 1).otherwise(0)).alias("errors")))
     out = (runs.join(per_run, ["source", "run_id"], "left").join(created, "run_id", "left")
            .select(F.col("source").alias("source_name"), "run_id", "sync_datetime",
                    (F.coalesce("created_keys", F.lit(0)) + F.coalesce("loose", F.lit(0))).alias("created"),
@@ -173,9 +175,9 @@ def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
 
 def sync_status(pages: DataFrame, uploads: DataFrame) -> DataFrame:
     """The last state of every API source and every sheet source."""
-    per_run = (pages.groupBy("source", "run_id")
+    per_run = (parsed(pages).groupBy("source", "run_id")
                .agg(F.max("fetched_at").alias("run_time"), F.count(F.lit(1)).alias("n_pages"),
-                    F.sum(F.when(F.try_parse_json(F.col("body")).isNull(), 1).otherwise(0)).alias("bad")))
+                    F.sum(F.when(F.col("doc").isNull(), 1).otherwise(0)).alias("bad")))
     latest = (per_run.groupBy("source")
               .agg(F.max("run_time").alias("sync_datetime"),
                    F.max_by(F.struct("n_pages", "bad"), F.struct("run_time", "run_id")).alias("last")))

@@ -29,6 +29,12 @@ def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFra
     return df.sparkSession.read.parquet(path)
 
 
+def parse_once(pages: DataFrame, folder: str) -> DataFrame:
+    """The landed pages with their bodies parsed (``doc``, VARIANT), written once under
+    ``folder`` so that every later step reads parsed pages instead of parsing again."""
+    return write_and_read(landed.parsed(pages), f"{folder}/landed_parsed.parquet")
+
+
 def json_page_items(spark: SparkSession, root: str) -> DataFrame:
     """Order items of every landed list page, with position and compact JSON text."""
     return landed.json_page_items(Tables(spark, root)["landed_page"])
@@ -115,7 +121,7 @@ def api_order_sync(spark: SparkSession, root: str, out: str | None = None) -> Da
     """
     t = Tables(spark, root)
     target = out or work_dir(spark, "api_order_sync")
-    pages = t["landed_page"]
+    pages = parse_once(t["landed_page"], target)
     merged = write_and_read(api.api_order_sync(pages, t["shop_order"]), f"{target}/order_merge.parquet")
     api.apply_to_table(t["shop_order"], merged, api.ORDER_COLUMNS).write.mode("overwrite").parquet(
         f"{target}/shop_order.parquet")
@@ -156,7 +162,7 @@ def sync_run_summary(spark: SparkSession, root: str, out: str | None = None) ->
     t = Tables(spark, root)
     target = out or work_dir(spark, "sync_run_summary")
     path = f"{target}/sync_log.parquet"
-    sync.sync_run_summary(t["landed_page"], t["shop_order"]).write.mode("append").parquet(path)
+    sync.sync_run_summary(parse_once(t["landed_page"], target), t["shop_order"]).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

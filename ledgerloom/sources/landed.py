@@ -24,7 +24,10 @@ _INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
 def parsed(pages: DataFrame) -> DataFrame:
-    """Adds ``doc``: the body as a VARIANT, NULL when missing or unparsable."""
+    """Adds ``doc``: the body as a VARIANT, NULL when missing or unparsable. Pages that
+    already carry ``doc`` (parsed once and written) are passed through unchanged."""
+    if "doc" in pages.columns:
+        return pages
     return pages.withColumn("doc", F.try_parse_json(F.col("body")))
 
 

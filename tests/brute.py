@@ -318,3 +318,41 @@ def staged_rows(root):
                 mapping[h] = cells[j] if j < len(cells) else ""
             rows.append((up["id"], up["source_id"], idx, mapping, len(cells)))
     return rows
+
+
+def sync_run_summary(root):
+    """Sequential replay of the list runs in run_id order, each up to its cutoff page."""
+    known = {(_strip(o["order_id"]), _strip(o["store_id"])) for o in table(root, "shop_order")}
+    cut = {(s, r): last for s, r, last, _ in page_cutoff(root)}
+    chosen = {}
+    for p in table(root, "landed_page"):
+        if p["kind"] == "list":
+            key = (p["source"], p["run_id"], p["page"])
+            rank = (p["fetched_at"], p["body"] is None, p["body"] or "")
+            if key not in chosen or rank < chosen[key][0]:
+                chosen[key] = (rank, p)
+    runs = {}
+    for (source, run_id, page), (_, p) in chosen.items():
+        if page <= cut[(source, run_id)]:
+            runs.setdefault((source, run_id), []).append(p)
+    out = []
+    for (source, run_id), pages in sorted(runs.items(), key=lambda kv: kv[0][1]):
+        created = updated = skipped = errors = 0
+        for p in sorted(pages, key=lambda p: p["page"]):
+            doc = parse(p["body"])
+            if doc is None:
+                errors += 1
+            for item in [i for i in (items_of(doc, ("data", "items", "result")) or []) if isinstance(i, dict)]:
+                order_id, store_id = _strip(as_text(item.get("id"))), _strip(as_text(item.get("storeId")))
+                if _blank(order_id):
+                    skipped += 1
+                elif _blank(store_id):
+                    created += 1
+                elif (order_id, store_id) in known:
+                    updated += 1
+                else:
+                    created += 1
+                    known.add((order_id, store_id))
+        status = "error" if errors > 0 and created + updated == 0 else "ok"
+        out.append((source, run_id, max(p["fetched_at"] for p in pages), created, updated, skipped, errors, status))
+    return out

@@ -140,3 +140,8 @@ def test_wall_clock_parser(spark):
     for raw, want in TIMES:
         assert got[raw] == (want, want is not None), raw
     assert got[None] == (None, True) and got["  "] == (None, True)
+
+
+def test_sync_run_summary_equals_sequential_replay(spark, root, tmp_path):
+    got = rows_of_spark(ingest.sync_run_summary(spark, root, out=str(tmp_path)))
+    assert_same_rows(got, brute.sync_run_summary(root))
