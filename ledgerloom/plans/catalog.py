@@ -96,9 +96,10 @@ def link_lines_to_products(spark: SparkSession, root: str, out: str | None = Non
     """Link every line to a product; the linked line table is written under ``out``."""
     t = Tables(spark, root)
     target = out or work_dir(spark, "link_lines_to_products")
-    linking.linked_line_table(t["order_detail"], t["shop_product"]).write.mode("overwrite").parquet(
+    linked = write_and_read(linking.link_lines(t["order_detail"], t["shop_product"]), f"{target}/line_link.parquet")
+    linking.linked_table(linked, t["order_detail"].columns).write.mode("overwrite").parquet(
         f"{target}/order_detail.parquet")
-    return linking.link_lines_to_products(t["order_detail"], t["shop_product"])
+    return linking.link_report(linked)
 
 
 def bulk_assign_section(spark: SparkSession, root: str, request: DataFrame, section_id: int,
