@@ -93,10 +93,10 @@ def reset_source(spark: SparkSession, root: str, lineage: DataFrame, connector:
     for name, new in written.items():
         old = lineage if name == "lineage" else tables[name]
         changed = old.select(*new.columns).exceptAll(new).agg(F.count(F.lit(1)).alias("rows_changed"))
-        counts.append(old.agg(F.count(F.lit(1)).alias("rows_before"))
-                      .join(new.agg(F.count(F.lit(1)).alias("rows_after")), how="inner")
-                      .join(changed, how="inner")
-                      .select(F.lit(name).alias("table_name"), "rows_before", "rows_after", "rows_changed"))
+        one = F.lit(name).alias("table_name")
+        counts.append(old.agg(one, F.count(F.lit(1)).alias("rows_before"))
+                      .join(new.agg(one, F.count(F.lit(1)).alias("rows_after")), "table_name")
+                      .join(changed.select(one, "rows_changed"), "table_name"))
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,3 +146,24 @@ def test_wall_clock_parser(spark):
 def test_sync_run_summary_equals_sequential_replay(spark, root, tmp_path):
     got = rows_of_spark(ingest.sync_run_summary(spark, root, out=str(tmp_path)))
     assert_same_rows(got, brute.sync_run_summary(root))
+
+
+def test_resolve_lookup_names_matches_codes_and_name_fragments(spark, root):
+    stores = sorted(brute.table(root, "shop_store"), key=lambda r: r["id"])
+    values = set()
+    for _, _, _, cells, _ in brute.staged_rows(root):
+        hits = [v for k, v in cells.items() if re.sub(r"[^a-z0-9_]+", "_", k.strip().lower()).strip("_")
+                in ("store", "store_id")]
+        if hits:
+            values.add(hits[-1].strip())
+    want = []
+    for v in values:
+        if v == "":
+            want.append((v, None, "blank"))
+        elif v.isdigit():
+            want.append((v, int(v), "id"))
+        else:
+            ids = [s["id"] for s in stores if (s["store_code"] or "").lower() == v.lower()
+                   or v.lower() in (s["store_name_ar"] or "").lower()]
+            want.append((v, ids[0], "name") if ids else (v, None, "rejected"))
+    assert_same_rows(rows_of_spark(ingest.resolve_lookup_names(spark, root)), want)
