@@ -27,3 +27,18 @@ def test_detail_requests_number_each_run(spark):
     got = sorted((r["source"], r["page"], r["parent_id"], r["url"]) for r in api.detail_requests(parents).collect())
     assert got == [("d1", 1, "a", "https://api.example/o/a"), ("d1", 2, "b", "https://api.example/o/b"),
                    ("d2", 1, "c", "https://x.example/c/detail")]
+
+
+def test_upsert_by_key(spark):
+    # Made-up stored and incoming rows for the test.
+    target = spark.createDataFrame([(1, "a", "x", 1.0), (2, "a", "x", 9.0), (3, "b", "y", 2.0)],
+                                   "id bigint, k string, name string, amount double")
+    incoming = spark.createDataFrame([("a", None, 5.0, 2), ("a", "z", None, 1), ("c", "w", 3.0, 1),
+                                      (None, "v", 4.0, 3)],
+                                     "k string, name string, amount double, seq int")
+    result, table = api.upsert_by_key(target, incoming, ["k"], ["name", "amount"], "seq")
+    got = sorted((r["k"] or "", r["name"], r["amount"], r["action"]) for r in result.collect())
+    assert got == [("", "v", 4.0, "created"), ("a", "z", 5.0, "updated"), ("c", "w", 3.0, "created")]
+    rows = sorted(tuple(r) for r in table.collect())
+    assert rows == [(1, "a", "z", 5.0), (2, "a", "x", 9.0), (3, "b", "y", 2.0), (4, "c", "w", 3.0),
+                    (5, None, "v", 4.0)]
