@@ -13,13 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes. Timestamps are zone-less wall-clock values, so the
 # session zone is pinned to UTC to keep casts from shifting them.
+#
+# Sizing: input splits of 256 MB and shuffle partitions coalesced towards 128 MB keep
+# each task's data well inside an executor core's memory share. On a cluster, set
+# spark.sql.shuffle.partitions to two or three times the total core count; adaptive
+# execution coalesces small stages and splits skewed join partitions. A join side is broadcast only when its measured size at run
+# time is under the adaptive broadcast threshold, so no broadcast grows with the data.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64MB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256MB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
