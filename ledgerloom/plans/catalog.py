@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import period_calendar as calendar_frame
 from ledgerloom.operators import assign, hierarchy, linking
 from ledgerloom.plans.ingest import write_and_read
 from ledgerloom.session import work_dir
@@ -45,6 +49,28 @@ def period_parts(spark: SparkSession, root: str) -> DataFrame:
     return hierarchy.period_parts(Tables(spark, root))
 
 
+def period_calendar(spark: SparkSession, root: str, first_year: int | None = None,
+                    as_of: dt.date | None = None, years_ahead: int = 2) -> DataFrame:
+    """The period dimension (yearly ``YYYY00`` and monthly ``YYYYMM`` codes with labels) from
+    ``first_year`` to ``as_of``'s year plus ``years_ahead``. Unset bounds come from the data:
+    the first year is the earliest of order years and target period years, and ``as_of`` is
+    the latest order time (so reruns on the same tables give the same calendar). Two
+    one-row aggregates come back to the driver."""
+    t = Tables(spark, root)
+    if first_year is None or as_of is None:
+        orders = t["shop_order"].agg(F.min(F.year("order_created_at")).alias("first"),
+                                     F.max("order_created_at").alias("last"))
+        targets = (t["period_target"].where(F.col("period").rlike("^[0-9]{6}$"))
+                   .agg(F.min(F.substring("period", 1, 4).cast("int")).alias("target_first")))
+        first, last = orders.first()
+        target_first = targets.first()[0]
+        today = dt.date.today()
+        as_of = as_of or (last.date() if last is not None else today)
+        starts = [y for y in (first, target_first) if y is not None]
+        first_year = first_year or (min(starts) if starts else as_of.year)
+    return calendar_frame(spark, first_year, as_of, years_ahead)
+
+
 def display_labels(spark: SparkSession, root: str) -> DataFrame:
     """Display labels for stores, sections, accounts, projects and products."""
     return hierarchy.display_labels(Tables(spark, root))

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
 from ledgerloom.operators import sync
 from ledgerloom.session import work_dir
-from ledgerloom.sources import api, landed, sheets
+from ledgerloom.sources import api, landed, mapping, sheets
 from ledgerloom.tables import Tables
 
 ORDER_SYNC_COLUMNS = ["order_id", "store_id", "customer_name", "payment_method_name", "payment_status",
@@ -22,6 +23,28 @@ DETAIL_SYNC_COLUMNS = ["order_linked_id", "order_detail_uuid", "store_id", "prod
 EMBEDDED_COLUMNS = ["order_linked_id", "product_name", "product_sku", "total", "quantity", "order_detail_uuid",
                     "store_id", "action"]
 
+# Order columns filled from list items, and the item keys or dotted paths that fill them
+# by default; a store whose API names things differently passes its own mapping.
+ORDER_ITEM_SCHEMA = StructType([
+    StructField("order_id", StringType()), StructField("store_id", StringType()),
+    StructField("customer_name", StringType()), StructField("payment_method_name", StringType()),
+    StructField("payment_status", StringType()), StructField("order_total", DoubleType()),
+    StructField("order_created_at", TimestampNTZType()),
+])
+ORDER_ITEM_MAPPING = {
+    "order_id": "id", "store_id": "storeId", "customer_name": "customer.name",
+    "payment_method_name": "payment.method.name", "payment_status": "payment.status",
+    "order_total": "total", "order_created_at": "createdAt",
+}
+# Columns filled by automatic mapping: each takes the item key of its name or of which it
+# is the snake_case form (``storeId`` -> ``store_id``).
+AUTO_ITEM_SCHEMA = StructType([
+    StructField("id", StringType()), StructField("store_id", StringType()),
+    StructField("status_name", StringType()), StructField("total", DoubleType()),
+    StructField("created_at", TimestampNTZType()), StructField("order_created_at", TimestampNTZType()),
+])
+ITEM_PLACE = ["source", "run_id", "page", "pos"]
+
 
 def write_and_read(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` as Parquet and return the written table (lineage cut at the write)."""
@@ -61,6 +84,22 @@ def normalize_item_keys(spark: SparkSession, root: str) -> DataFrame:
     return landed.item_keys(t["landed_page"]).unionByName(sheets.header_keys(t["sheet_upload"]))
 
 
+def map_fields(spark: SparkSession, root: str, fields: dict | None = None,
+               schema: StructType = ORDER_ITEM_SCHEMA) -> DataFrame:
+    """Every landed list item mapped to ``schema`` by a configured mapping (keys, dotted
+    paths, constants), values coerced to the column types; unmapped or missing values are
+    NULL. Default: the order columns from the usual store API keys."""
+    items = landed.list_items(Tables(spark, root)["landed_page"])
+    return mapping.map_fields(items, fields or ORDER_ITEM_MAPPING, schema, keep=ITEM_PLACE)
+
+
+def auto_map_fields(spark: SparkSession, root: str, schema: StructType = AUTO_ITEM_SCHEMA) -> DataFrame:
+    """Every landed list item mapped to ``schema`` with no configured mapping: a column takes
+    the item key of its own name, else the first key whose snake_case form is its name."""
+    items = landed.list_items(Tables(spark, root)["landed_page"])
+    return mapping.auto_map_fields(items, schema, keep=ITEM_PLACE)
+
+
 def raw_page_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Archive every landed row under ``out`` (partitioned by safe source name)."""
     target = out or f"{work_dir(spark, 'raw_page_archive')}/landed_archive"

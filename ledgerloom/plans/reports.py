@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import income
 from ledgerloom.tables import Tables
@@ -26,3 +27,23 @@ def period_achievement(spark: SparkSession, root: str) -> DataFrame:
 def report_periods(spark: SparkSession, root: str) -> DataFrame:
     """Distinct periods with paid project income or a project target."""
     return income.report_periods(Tables(spark, root))
+
+
+def latest_paid_period(spark: SparkSession, root: str) -> str | None:
+    """``YYYYMM`` of the latest paid order: the month a dashboard opens on by default.
+    One aggregate row comes back to the driver."""
+    orders = Tables(spark, root)["shop_order"]
+    return (orders.where(F.col("payment_status") == "paid")
+            .agg(F.date_format(F.max("order_created_at"), "yyyyMM")).first()[0])
+
+
+def project_income_period(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
+    """The project income report for one ``YYYYMM`` month (default: the latest month with a
+    paid order), reading only that month's orders and targets."""
+    return income.project_income_report(Tables(spark, root), period=period or latest_paid_period(spark, root))
+
+
+def marketing_income_period(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
+    """The marketing income report for one ``YYYYMM`` month (default: the latest month with a
+    paid order), reading only that month's orders and targets."""
+    return income.marketing_income_report(Tables(spark, root), period=period or latest_paid_period(spark, root))
