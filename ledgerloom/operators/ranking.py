@@ -6,7 +6,8 @@ row in a single task. Here the rows are range-partitioned by the sort key
 partitions), cut from their lineage with a reliable checkpoint so both passes
 below see the same partitions, numbered inside each partition, and shifted by
 the row counts of the earlier partitions. Only one count per partition reaches
-a broadcast, so its size is bounded by the partition count, not the data.
+a broadcast, so its size is bounded by the partition count, not the data. Per-group
+starts (when numbering restarts per group) are joined without a broadcast hint.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ def with_row_number(df: DataFrame, order: list[Column], name: str = "row_number"
     numbered = (ordered.join(F.broadcast(offsets), "_rank_part")
                 .withColumn(name, F.coalesce(F.col("_rank_offset"), F.lit(0)) + F.row_number().over(local)))
     if group:
+        # One start per group: adaptive execution broadcasts it only when it measures small.
         starts = numbered.groupBy(group).agg(F.min(name).alias("_rank_start"))
-        numbered = (numbered.join(F.broadcast(starts), numbered[group].eqNullSafe(starts[group]))
+        numbered = (numbered.join(starts, numbered[group].eqNullSafe(starts[group]))
                     .drop(starts[group])
                     .withColumn(name, F.col(name) - F.col("_rank_start") + 1)
                     .drop("_rank_start"))

@@ -30,6 +30,9 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Python call sites are not captured for every column function (several JVM round
+    # trips each); plans build faster and error messages still name the failing operator.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

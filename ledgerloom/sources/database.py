@@ -200,7 +200,7 @@ def adopt_lineage(lineage: DataFrame, connectors: DataFrame) -> DataFrame:
     sole = (connectors.groupBy("target_model", "source_table")
             .agg(F.count(F.lit(1)).alias("_n"), F.min("connector_id").alias("_sole"))
             .where(F.col("_n") == 1).drop("_n"))
-    joined = lineage.join(F.broadcast(sole), ["target_model", "source_table"], "left")
+    joined = lineage.join(sole, ["target_model", "source_table"], "left")
     adopt = F.col("connector_id").isNull() & F.col("_sole").isNotNull()
     return joined.select(F.when(adopt, F.col("_sole")).otherwise(F.col("connector_id")).alias("connector_id"),
                          "target_model", "source_table", "source_key", "target_id", adopt.alias("adopted"))

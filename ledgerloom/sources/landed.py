@@ -109,8 +109,6 @@ def page_metadata(pages: DataFrame) -> DataFrame:
     Pages fall back to ceil(records / page size), the page size being the number of items on
     page 1 of the run. Bare arrays and unparsable bodies give NULLs.
     """
-    from pyspark.sql import Window
-
     lists = parsed(pages.where(F.col("kind") == "list"))
     doc = F.col("doc")
     obj = F.when(is_object(doc), doc)
@@ -118,8 +116,13 @@ def page_metadata(pages: DataFrame) -> DataFrame:
                         _first_integer(obj, RECORD_KEYS).alias("total_records"),
                         _first_integer(obj, PAGE_KEYS).alias("declared_pages"),
                         F.size(item_array(doc)).alias("n_items"))
-    run = Window.partitionBy("source", "run_id")
-    page_size = F.max(F.when((F.col("page") == 1) & (F.col("n_items") > 0), F.col("n_items"))).over(run)
+    # One page size per run (an aggregate, then a join on the run): a run with very many
+    # pages is combined map-side instead of being held whole by one window task.
+    sizes = (meta.where((F.col("page") == 1) & (F.col("n_items") > 0))
+             .groupBy(F.col("source").alias("_s"), F.col("run_id").alias("_r"))
+             .agg(F.max("n_items").alias("page_size")))
+    meta = meta.join(sizes, meta["source"].eqNullSafe(sizes["_s"]) & meta["run_id"].eqNullSafe(sizes["_r"]), "left")
+    page_size = F.col("page_size")
     fallback = F.when(F.col("total_records").isNotNull() & (page_size > 0),
                       F.ceil(F.col("total_records") / page_size).cast("bigint"))
     return meta.select("source", "run_id", "page", F.coalesce("declared_pages", fallback).alias("total_pages"),
