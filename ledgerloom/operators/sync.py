@@ -28,14 +28,15 @@ REASONS = ("repeat", "empty", "update_only", "total", "cap")
 
 def distinct_list_pages(pages: DataFrame) -> DataFrame:
     """One copy per (source, run_id, page) of the list pages, the first landed copy, with
-    its parsed ``doc`` (parsed here unless the pages carry it already)."""
+    its parsed ``doc`` (parsed here unless the pages carry it already). The raw body is
+    left out: every later step reads ``doc``."""
     lists = parsed(pages.where(F.col("kind") == "list"))
-    first = F.min_by(F.struct("fetched_at", "body", "doc"), F.struct("fetched_at", F.col("body").isNull(), "body"))
+    first = F.min_by(F.struct("fetched_at", "doc"), F.struct("fetched_at", F.col("body").isNull(), "body"))
     return (lists.groupBy("source", "run_id", "page")
             .agg(first.alias("c"))
             .select("source", F.lit("list").alias("kind"), "run_id", "page",
                     F.lit(None).cast("string").alias("parent_id"), F.col("c.fetched_at").alias("fetched_at"),
-                    F.col("c.body").alias("body"), F.col("c.doc").alias("doc")))
+                    F.col("c.doc").alias("doc")))
 
 
 def known_order_keys(orders: DataFrame) -> DataFrame:
@@ -45,10 +46,12 @@ def known_order_keys(orders: DataFrame) -> DataFrame:
             .distinct())
 
 
-def page_facts(pages: DataFrame, orders: DataFrame) -> DataFrame:
+def page_facts(pages: DataFrame, orders: DataFrame, distinct: bool = False) -> DataFrame:
     """Per distinct list page: parse state, item count, sorted id set, whether every item is
-    a known order, and the run's known total pages as discovered up to that page."""
-    once = cut_lineage(distinct_list_pages(pages))
+    a known order, and the run's known total pages as discovered up to that page.
+    ``distinct``: ``pages`` already hold one materialized copy per page (as from
+    :func:`distinct_list_pages` behind a checkpoint), so they are used as they are."""
+    once = pages if distinct else cut_lineage(distinct_list_pages(pages))
     items = mapped_orders(once)
     known = known_order_keys(orders)
     flagged = (items.join(known, (items["order_id"] == known["k_order"]) & (items["store_id"] == known["k_store"]),
@@ -80,9 +83,9 @@ def _island(flag: str, walk: Window) -> F.Column:
     return F.sum(F.when(~F.col(flag), 1).otherwise(0)).over(upto)
 
 
-def page_walk(pages: DataFrame, orders: DataFrame) -> DataFrame:
+def page_walk(pages: DataFrame, orders: DataFrame, distinct: bool = False) -> DataFrame:
     """Every distinct list page with the stop rule that fires on it (NULL if none)."""
-    facts = page_facts(pages, orders)
+    facts = page_facts(pages, orders, distinct)
     walk = Window.partitionBy("source", "run_id").orderBy("page")
     empty = (F.col("n_items") == 0)
     facts = (facts.withColumn("is_empty", empty)
@@ -107,13 +110,13 @@ def page_walk(pages: DataFrame, orders: DataFrame) -> DataFrame:
     return facts.withColumn("stop_reason", reason)
 
 
-def page_cutoff(pages: DataFrame, orders: DataFrame) -> DataFrame:
+def page_cutoff(pages: DataFrame, orders: DataFrame, distinct: bool = False) -> DataFrame:
     """Per run: the last page the walk includes and why it stopped.
 
     A repeated page is itself excluded (the run ends on the page before it); every other
     rule includes the page it fires on. Without a stop, the run ends at its last page.
     """
-    walk = page_walk(pages, orders)
+    walk = page_walk(pages, orders, distinct)
     first_stop = (walk.where(F.col("stop_reason").isNotNull())
                   .groupBy("source", "run_id")
                   .agg(F.min_by(F.struct("stop_reason", "prev_page"), F.col("page")).alias("s"),
@@ -127,15 +130,18 @@ def page_cutoff(pages: DataFrame, orders: DataFrame) -> DataFrame:
                          F.coalesce(F.col("s.stop_reason"), F.lit("end")).alias("reason"))
 
 
-def walked_pages(pages: DataFrame, orders: DataFrame) -> DataFrame:
-    """The distinct list pages each run's walk includes (up to its cutoff page)."""
-    cut = page_cutoff(pages, orders)
-    once = distinct_list_pages(pages)
+def _within_cutoff(once: DataFrame, cut: DataFrame) -> DataFrame:
     return (once.join(cut, ["source", "run_id"])
             .where(F.col("last_page").isNotNull() & (F.col("page") <= F.col("last_page")))
             .drop("last_page", "reason"))
 
 
+def walked_pages(pages: DataFrame, orders: DataFrame) -> DataFrame:
+    """The distinct list pages each run's walk includes (up to its cutoff page)."""
+    once = cut_lineage(distinct_list_pages(pages))
+    return _within_cutoff(once, page_cutoff(once, orders, distinct=True))
+
+
 def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
     """One log row per list run: created, updated, skipped and failed counts and a status.
 
@@ -143,8 +149,10 @@ def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
     earlier item of the same run has it; later items of a key count as updates. Items
     with a blank id are skipped; pages with a NULL or unparsable body are errors.
     """
+    # The distinct pages are materialized once; the cutoff (one row per run) is
+    # materialized too, so the walk is not recomputed for each count below.
     once = cut_lineage(distinct_list_pages(pages))
-    walked = cut_lineage(walked_pages(once, orders))
+    walked = _within_cutoff(once, cut_lineage(page_cutoff(once, orders, distinct=True)))
     items = mapped_orders(walked)
     blank_id = F.col("order_id").isNull() | (F.col("order_id") == "")
     keyed = items.where(~blank_id & ~F.col("blank_key"))
