@@ -37,13 +37,22 @@ def latest_paid_period(spark: SparkSession, root: str) -> str | None:
             .agg(F.date_format(F.max("order_created_at"), "yyyyMM")).first()[0])
 
 
+def _one_period(report, spark: SparkSession, root: str, period: str | None) -> DataFrame:
+    """``report`` for ``period``, else for the latest paid month; with no paid order at all
+    there is no default month and the result is empty."""
+    chosen = period or latest_paid_period(spark, root)
+    if chosen is None:
+        return report(Tables(spark, root)).where(F.lit(False))
+    return report(Tables(spark, root), period=chosen)
+
+
 def project_income_period(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
     """The project income report for one ``YYYYMM`` month (default: the latest month with a
-    paid order), reading only that month's orders and targets."""
-    return income.project_income_report(Tables(spark, root), period=period or latest_paid_period(spark, root))
+    paid order), reading only that month's orders and targets. Empty without paid orders."""
+    return _one_period(income.project_income_report, spark, root, period)
 
 
 def marketing_income_period(spark: SparkSession, root: str, period: str | None = None) -> DataFrame:
     """The marketing income report for one ``YYYYMM`` month (default: the latest month with a
-    paid order), reading only that month's orders and targets."""
-    return income.marketing_income_report(Tables(spark, root), period=period or latest_paid_period(spark, root))
+    paid order), reading only that month's orders and targets. Empty without paid orders."""
+    return _one_period(income.marketing_income_report, spark, root, period)

@@ -155,3 +155,18 @@ def test_auto_map_fields_matches_keys_by_snake_case(spark, root):
     got = [tuple(r) for r in ingest.auto_map_fields(spark, root).collect()]
     assert want
     _same_where_known(got, want)
+
+
+def test_period_job_without_paid_orders_is_empty(spark, sf0001, tmp_path):
+    from ledgerloom.tables import TABLE_NAMES
+
+    folder = str(tmp_path / "unpaid")
+    for name in TABLE_NAMES:
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name == "shop_order":
+            table = table.withColumn("payment_status", F.lit("pending"))
+        table.write.parquet(f"{folder}/{name}.parquet")
+    assert reports.project_income_period(spark, folder).count() == 0
+    assert reports.marketing_income_period(spark, folder).count() == 0
+    chosen = reports.project_income_period(spark, folder, period="202601")
+    assert chosen.where(F.col("total_income") != 0).count() == 0
