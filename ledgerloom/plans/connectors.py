@@ -92,11 +92,17 @@ def reset_source(spark: SparkSession, root: str, lineage: DataFrame, connector:
     counts = []
     for name, new in written.items():
         old = lineage if name == "lineage" else tables[name]
-        changed = old.select(*new.columns).exceptAll(new).agg(F.count(F.lit(1)).alias("rows_changed"))
-        one = F.lit(name).alias("table_name")
-        counts.append(old.agg(one, F.count(F.lit(1)).alias("rows_before"))
-                      .join(new.agg(one, F.count(F.lit(1)).alias("rows_after")), "table_name")
-                      .join(changed.select(one, "rows_changed"), "table_name"))
+        changed = old.select(*new.columns).exceptAll(new)
+
+        def tagged(df: DataFrame, before: int, after: int, gone: int) -> DataFrame:
+            return df.select(F.lit(before).alias("b"), F.lit(after).alias("a"), F.lit(gone).alias("c"))
+
+        # The three counts in one aggregation over tagged rows (no join of one-row frames).
+        every = tagged(old, 1, 0, 0).unionByName(tagged(new, 0, 1, 0)).unionByName(tagged(changed, 0, 0, 1))
+        counts.append(every.agg(F.lit(name).alias("table_name"),
+                                F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("rows_before"),
+                                F.coalesce(F.sum("a"), F.lit(0)).cast("bigint").alias("rows_after"),
+                                F.coalesce(F.sum("c"), F.lit(0)).cast("bigint").alias("rows_changed")))
     result = counts[0]
     for c in counts[1:]:
         result = result.unionByName(c)
