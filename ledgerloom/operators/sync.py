@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import strip_ws
+from ledgerloom.functions.text import is_blank, strip_ws
 from ledgerloom.session import cut_lineage
 from ledgerloom.sources.api import mapped_orders
-from ledgerloom.sources.landed import page_metadata, parsed
+from ledgerloom.sources.landed import detail_items, page_metadata, parsed, text_at
 
 # Stop rules of the page walk.
 EMPTY_STREAK_STOP = 3       # the third empty or unparsable page in a row ends the run
@@ -181,6 +181,40 @@ def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
                       status.alias("sync_status"))
 
 
+def detail_run_summary(pages: DataFrame, merged: DataFrame) -> DataFrame:
+    """One log row per detail run: lines created and updated by its elements, failed
+    bodies (NULL or unparsable, skipped by the merge) and a status.
+
+    ``merged`` is the detail merge (one row per key with its action). An element takes the
+    action of its (order, detail uuid) key; an element with a blank uuid is created. A run
+    is 'error' only when it had failed bodies and wrote nothing.
+    """
+    details = parsed(pages.where(F.col("kind") == "detail"))
+    runs = (details.groupBy("source", "run_id")
+            .agg(F.max("fetched_at").alias("sync_datetime"),
+                 F.sum(F.when(F.col("doc").isNull(), 1).otherwise(0)).alias("errors")))
+    elements = detail_items(details).select(
+        "source", "run_id", text_at(F.col("parent"), "$.id").alias("e_order"),
+        text_at(F.col("item"), "$.id").alias("e_uuid"))
+    actions = (merged.where(~is_blank(F.col("order_detail_uuid")))
+               .select(F.col("order_linked_id").alias("m_order"), F.col("order_detail_uuid").alias("m_uuid"),
+                       "action"))
+    tagged = elements.join(actions, elements["e_order"].eqNullSafe(actions["m_order"])
+                           & (elements["e_uuid"] == actions["m_uuid"]), "left")
+    action = F.when(is_blank(F.col("e_uuid")), F.lit("created")).otherwise(F.col("action"))
+    counts = (tagged.groupBy("source", "run_id")
+              .agg(F.sum(F.when(action == "created", 1).otherwise(0)).alias("created"),
+                   F.sum(F.when(action == "updated", 1).otherwise(0)).alias("updated")))
+    out = runs.join(counts, ["source", "run_id"], "left").select(
+        F.col("source").alias("source_name"), "run_id", "sync_datetime",
+        F.coalesce("created", F.lit(0)).cast("bigint").alias("created"),
+        F.coalesce("updated", F.lit(0)).cast("bigint").alias("updated"),
+        F.lit(0).cast("bigint").alias("skipped"), F.col("errors").cast("bigint").alias("errors"))
+    status = F.when((F.col("errors") > 0) & (F.col("created") + F.col("updated") == 0), F.lit("error")) \
+        .otherwise(F.lit("ok"))
+    return out.withColumn("sync_status", status)
+
+
 def sync_status(pages: DataFrame, uploads: DataFrame) -> DataFrame:
     """The last state of every API source and every sheet source."""
     per_run = (parsed(pages).groupBy("source", "run_id")

@@ -170,13 +170,15 @@ def api_order_sync(spark: SparkSession, root: str, out: str | None = None) -> Da
 
 
 def api_detail_sync(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Merge landed detail bodies into the line table; writes the merged rows and lines."""
+    """Merge landed detail bodies into the line table; writes the merged rows, the next line
+    table and one sync log row per detail run (failed bodies counted as errors)."""
     t = Tables(spark, root)
     target = out or work_dir(spark, "api_detail_sync")
     merged = write_and_read(api.api_detail_sync(t["landed_page"], t["order_detail"]),
                             f"{target}/detail_merge.parquet")
     api.apply_to_table(t["order_detail"], merged, api.DETAIL_COLUMNS).write.mode("overwrite").parquet(
         f"{target}/order_detail.parquet")
+    sync.detail_run_summary(t["landed_page"], merged).write.mode("append").parquet(f"{target}/sync_log.parquet")
     return merged.select(*DETAIL_SYNC_COLUMNS)
 
 

@@ -80,3 +80,32 @@ def _replay(root):
 def test_api_detail_sync_equals_replay(spark, root, tmp_path):
     got = rows_of_spark(ingest.api_detail_sync(spark, root, out=str(tmp_path / "run")))
     assert_same_rows(got, _replay(root))
+
+
+def test_detail_sync_log_counts_failed_bodies(spark, root, tmp_path):
+    out = str(tmp_path / "run")
+    ingest.api_detail_sync(spark, root, out=out).count()
+    log = {(r["source_name"], r["run_id"]): r for r in spark.read.parquet(f"{out}/sync_log.parquet").collect()}
+    con = duckdb.connect()
+    pages = con.sql(f"SELECT source, run_id, body FROM read_parquet('{root}/landed_page.parquet') "
+                    "WHERE kind = 'detail'").fetchall()
+    want = {}
+    for source, run_id, body in pages:
+        run = want.setdefault((source, run_id), {"errors": 0, "elements": 0})
+        try:
+            doc = json.loads(body) if body is not None else None
+        except ValueError:
+            doc = None
+        if doc is None:
+            run["errors"] += 1
+            continue
+        order = doc.get("order") if isinstance(doc, dict) else None
+        products = order.get("products") if isinstance(order, dict) else None
+        run["elements"] += len(products) if isinstance(products, list) else 0
+    assert set(log) == set(want)
+    for key, run in want.items():
+        row = log[key]
+        assert row["errors"] == run["errors"]
+        assert row["created"] + row["updated"] == run["elements"]
+        wrote = row["created"] + row["updated"] > 0
+        assert row["sync_status"] == ("error" if run["errors"] and not wrote else "ok")
