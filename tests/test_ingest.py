@@ -167,3 +167,27 @@ def test_resolve_lookup_names_matches_codes_and_name_fragments(spark, root):
                    or v.lower() in (s["store_name_ar"] or "").lower()]
             want.append((v, ids[0], "name") if ids else (v, None, "rejected"))
     assert_same_rows(rows_of_spark(ingest.resolve_lookup_names(spark, root)), want)
+
+
+def _typed_cell(header, cell):
+    """(text, number, boolean, ok) of one staged cell by its column's declared type."""
+    key = re.sub("[^a-z0-9_]+", "_", re.sub(r"^\s+|\s+$", "", header).lower()).strip("_")
+    text = re.sub(r"^\s+|\s+$", "", cell)
+    if text == "":
+        return text, None, None, True
+    if key == "price":
+        digits = set(text.lstrip("+-")) <= set("0123456789.") and text.lstrip("+-") not in ("", ".")
+        one_sign = len(text) - len(text.lstrip("+-")) <= 1 and text.count(".") <= 1
+        number = float(text) if digits and one_sign else None
+        return text, number, None, number is not None
+    if key in ("is_active", "active"):
+        low = text.lower()
+        boolean = True if low in ("1", "true", "yes", "y") else False if low in ("0", "false", "no", "n") else None
+        return text, None, boolean, boolean is not None
+    return text, None, None, True
+
+
+def test_type_sheet_cells_equals_typing_each_staged_cell(spark, root):
+    want = [(upload, number, header, *_typed_cell(header, cell))
+            for upload, _, number, mapping, _ in brute.staged_rows(root) for header, cell in mapping.items()]
+    assert_same_rows(rows_of_spark(ingest.type_sheet_cells(spark, root)), want)
