@@ -1,5 +1,6 @@
 """Ingestion jobs against row-by-row replays (tests/brute.py) on every table set."""
 
+import csv
 import datetime as dt
 import json
 import re
@@ -191,3 +192,52 @@ def test_type_sheet_cells_equals_typing_each_staged_cell(spark, root):
     want = [(upload, number, header, *_typed_cell(header, cell))
             for upload, _, number, mapping, _ in brute.staged_rows(root) for header, cell in mapping.items()]
     assert_same_rows(rows_of_spark(ingest.type_sheet_cells(spark, root)), want)
+
+
+PRODUCT_ALIASES = {"product_id": ("product_id",), "product_name": ("product_name",),
+                   "product_sku": ("product_sku", "sku"), "product_price": ("product_price", "price"),
+                   "is_active": ("is_active", "active"), "store_id": ("store_id", "store")}
+
+
+def _trim(value):
+    return None if value is None else re.sub(r"^\s+|\s+$", "", value)
+
+
+def _header_key(header):
+    return re.sub("[^a-z0-9_]+", "_", _trim(header).lower()).strip("_")
+
+
+def _product_rows(root):
+    """Each product-sheet data row mapped to catalog fields, with its apply order."""
+    uploads = {u["id"]: u for u in brute.table(root, "sheet_upload")}
+    rows = []
+    for upload_id, _, number, mapping, _ in brute.staged_rows(root):
+        up = uploads[upload_id]
+        if up["target_model"] != "product":
+            continue
+        text = up["csv_text"][1:] if up["csv_text"].startswith("﻿") else up["csv_text"]
+        first = re.split(r"\r?\n", text)[0]
+        headers = [_trim(h) for h in next(csv.reader([first]))] if first != "" else [""]
+        last_at = {h: j for j, h in enumerate(headers)}
+        fields = {}
+        for field, aliases in PRODUCT_ALIASES.items():
+            hits = [h for h in last_at if _header_key(h) in aliases]
+            fields[field] = _trim(mapping[max(hits, key=last_at.get)]) if hits else None
+        price = fields["product_price"]
+        fields["product_price"] = (float(price) if price and re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", price)
+                                   else None)
+        fields["is_active"] = (fields["is_active"] or "").lower() in ("1", "true", "yes", "y")
+        rows.append(((up["uploaded_at"], upload_id, number), fields))
+    return rows
+
+
+def test_sheet_product_sync_equals_row_replay(spark, root, tmp_path):
+    latest = {}
+    for order, fields in sorted(_product_rows(root), key=lambda r: r[0]):
+        if fields["product_id"]:
+            latest[fields["product_id"]] = fields
+    known = {_trim(p["product_id"]) for p in brute.table(root, "shop_product")}
+    columns = ["product_id", "product_name", "product_sku", "product_price", "is_active", "store_id"]
+    want = [(*[f[c] for c in columns], "updated" if key in known else "created") for key, f in latest.items()]
+    got = rows_of_spark(ingest.sheet_product_sync(spark, root, out=str(tmp_path / "run")))
+    assert_same_rows(got, want)
