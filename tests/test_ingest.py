@@ -241,3 +241,43 @@ def test_sheet_product_sync_equals_row_replay(spark, root, tmp_path):
     want = [(*[f[c] for c in columns], "updated" if key in known else "created") for key, f in latest.items()]
     got = rows_of_spark(ingest.sheet_product_sync(spark, root, out=str(tmp_path / "run")))
     assert_same_rows(got, want)
+
+
+ISO_TIME = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}))?(?:\.\d+)?(?:Z|[+-]\d{2}:?\d{2})?$")
+
+
+def test_normalize_timestamps_reads_each_item(spark, root):
+    """Raw text per item as in the pages; plain ISO times parse to their written wall clock."""
+    want = {}
+    for page in brute.table(root, "landed_page"):
+        if page["kind"] != "list" or page["body"] is None:
+            continue
+        try:
+            doc = json.loads(page["body"])
+        except ValueError:
+            continue
+        items = doc if isinstance(doc, list) else None
+        if items is None and isinstance(doc, dict):
+            items = next((doc[k] for k in ("data", "items", "result", "results", "orders", "products")
+                          if isinstance(doc.get(k), list)), None)
+        for pos, item in enumerate(items or []):
+            if isinstance(item, dict):
+                raw = item.get("createdAt")
+                raw = item.get("orderCreatedAt") if raw is None else raw
+                text = None if raw is None else raw if isinstance(raw, str) else json.dumps(raw)
+                key = (page["source"], page["run_id"], page["page"], pos)
+                want.setdefault(key, []).append(text)
+    got = ingest.normalize_timestamps(spark, root).collect()
+    assert sum(len(v) for v in want.values()) == len(got) > 0
+    for row in got:
+        assert row["raw"] in want[(row["source"], row["run_id"], row["page"], row["pos"])]
+        blank = row["raw"] is None or row["raw"].strip() == ""
+        assert row["ok"] == (blank or row["parsed"] is not None)
+        m = ISO_TIME.match(row["raw"].strip()) if row["raw"] else None
+        if m:
+            try:
+                expected = dt.datetime(*(int(g) if g else 0 for g in m.groups()))
+            except ValueError:
+                expected = None
+            if expected is not None:
+                assert row["parsed"] == expected, row
