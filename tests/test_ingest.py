@@ -281,3 +281,29 @@ def test_normalize_timestamps_reads_each_item(spark, root):
                 expected = None
             if expected is not None:
                 assert row["parsed"] == expected, row
+
+
+def test_normalize_item_keys_equals_python_forms(spark, root):
+    want = set()
+    for page in brute.table(root, "landed_page"):
+        if page["kind"] != "list" or page["body"] is None:
+            continue
+        try:
+            doc = json.loads(page["body"])
+        except ValueError:
+            continue
+        items = doc if isinstance(doc, list) else None
+        if items is None and isinstance(doc, dict):
+            items = next((doc[k] for k in ("data", "items", "result", "results", "orders", "products")
+                          if isinstance(doc.get(k), list)), None)
+        for item in items or []:
+            if isinstance(item, dict):
+                for key in item:
+                    snake = re.sub("[ -]", "_", re.sub("([a-z])([A-Z])", r"\1_\2", key)).lower()
+                    want.add(("json", key, snake))
+    for up in brute.table(root, "sheet_upload"):
+        text = up["csv_text"][1:] if up["csv_text"].startswith("﻿") else up["csv_text"]
+        first = re.split(r"\r?\n", text)[0]
+        for header in ([_trim(h) for h in next(csv.reader([first]))] if first != "" else [""]):
+            want.add(("header", header, _header_key(header)))
+    assert_same_rows(rows_of_spark(ingest.normalize_item_keys(spark, root)), sorted(want))
