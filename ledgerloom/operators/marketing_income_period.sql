@@ -1,0 +1,6 @@
+-- The marketing income report for the latest month with a paid order.
+WITH report AS (
+@marketing_income_report
+)
+SELECT * FROM report
+WHERE report_period = (SELECT strftime(MAX(order_created_at), '%Y%m') FROM shop_order WHERE payment_status = 'paid')

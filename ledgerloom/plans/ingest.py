@@ -207,6 +207,18 @@ def sync_run_summary(spark: SparkSession, root: str, out: str | None = None) ->
     return spark.read.parquet(path)
 
 
+def detail_run_summary(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """One log row per detail run (lines created and updated, failed bodies, status), from
+    the detail merge; appended to the sync log under ``out``."""
+    t = Tables(spark, root)
+    target = out or work_dir(spark, "detail_run_summary")
+    pages = parse_once(t["landed_page"].where(F.col("kind") == "detail"), target)
+    merged = write_and_read(api.api_detail_sync(pages, t["order_detail"]), f"{target}/detail_merge.parquet")
+    path = f"{target}/sync_log.parquet"
+    sync.detail_run_summary(pages, merged).write.mode("append").parquet(path)
+    return spark.read.parquet(path)
+
+
 def sync_status(spark: SparkSession, root: str) -> DataFrame:
     """The last state of every API and sheet source."""
     t = Tables(spark, root)

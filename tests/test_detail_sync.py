@@ -82,10 +82,15 @@ def test_api_detail_sync_equals_replay(spark, root, tmp_path):
     assert_same_rows(got, _replay(root))
 
 
-def test_detail_sync_log_counts_failed_bodies(spark, root, tmp_path):
+@pytest.mark.parametrize("written", [True, False])
+def test_detail_sync_log_counts_failed_bodies(spark, root, tmp_path, written):
     out = str(tmp_path / "run")
-    ingest.api_detail_sync(spark, root, out=out).count()
-    log = {(r["source_name"], r["run_id"]): r for r in spark.read.parquet(f"{out}/sync_log.parquet").collect()}
+    if written:
+        ingest.api_detail_sync(spark, root, out=out).count()
+        logged = spark.read.parquet(f"{out}/sync_log.parquet")
+    else:
+        logged = ingest.detail_run_summary(spark, root, out=out)
+    log = {(r["source_name"], r["run_id"]): r for r in logged.collect()}
     con = duckdb.connect()
     pages = con.sql(f"SELECT source, run_id, body FROM read_parquet('{root}/landed_page.parquet') "
                     "WHERE kind = 'detail'").fetchall()
