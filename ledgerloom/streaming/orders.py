@@ -150,7 +150,7 @@ def order_rows(spark: SparkSession, state_root: str, orders: DataFrame) -> DataF
         nothing = spark.createDataFrame([], _landed_schema())
         return api.api_order_sync(nothing, orders).select(*KEY, *FIELDS, "action", "target_id", "first_landing")
     stored = api.first_stored(orders, {"k_order": strip_ws(F.col("order_id")), "k_store": strip_ws(F.col("store_id"))},
-                              FIELDS)
+                              FIELDS, only=keyed.select(*KEY))
     joined = keyed.join(stored, (keyed["order_id"] == stored["k_order"]) & (keyed["store_id"] == stored["k_store"]),
                         "left")
     merged = joined.select(
