@@ -39,11 +39,17 @@ def distinct_list_pages(pages: DataFrame) -> DataFrame:
                     F.col("c.doc").alias("doc")))
 
 
-def known_order_keys(orders: DataFrame) -> DataFrame:
-    """Distinct trimmed (order_id, store_id) keys of the order table."""
-    return (orders.select(strip_ws(F.col("order_id")).alias("k_order"), strip_ws(F.col("store_id")).alias("k_store"))
-            .where(F.col("k_order").isNotNull() & F.col("k_store").isNotNull())
-            .distinct())
+def known_order_keys(orders: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Distinct trimmed (order_id, store_id) keys of the order table. With ``only`` (columns
+    order_id, store_id), just the keys among those: the order table is semi-joined to the
+    keys the pages bring before it is made distinct, so it is scanned but not shuffled."""
+    keys = (orders.select(strip_ws(F.col("order_id")).alias("k_order"), strip_ws(F.col("store_id")).alias("k_store"))
+            .where(F.col("k_order").isNotNull() & F.col("k_store").isNotNull()))
+    if only is not None:
+        wanted = only.select(F.col("order_id").alias("w_order"), F.col("store_id").alias("w_store"))
+        keys = keys.join(wanted, (keys["k_order"] == wanted["w_order"]) & (keys["k_store"] == wanted["w_store"]),
+                         "left_semi")
+    return keys.distinct()
 
 
 def page_facts(pages: DataFrame, orders: DataFrame, distinct: bool = False) -> DataFrame:
@@ -53,7 +59,7 @@ def page_facts(pages: DataFrame, orders: DataFrame, distinct: bool = False) -> D
     :func:`distinct_list_pages` behind a checkpoint), so they are used as they are."""
     once = pages if distinct else cut_lineage(distinct_list_pages(pages))
     items = mapped_orders(once)
-    known = known_order_keys(orders)
+    known = known_order_keys(orders, only=items.select("order_id", "store_id"))
     flagged = (items.join(known, (items["order_id"] == known["k_order"]) & (items["store_id"] == known["k_store"]),
                           "left")
                .groupBy("source", "run_id", "page")
@@ -156,7 +162,7 @@ def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
     items = mapped_orders(walked)
     blank_id = F.col("order_id").isNull() | (F.col("order_id") == "")
     keyed = items.where(~blank_id & ~F.col("blank_key"))
-    known = known_order_keys(orders).withColumn("stored", F.lit(True))
+    known = known_order_keys(orders, only=keyed.select("order_id", "store_id")).withColumn("stored", F.lit(True))
     first_run = (keyed.groupBy("order_id", "store_id").agg(F.min("run_id").alias("first_run"))
                  .join(known, (F.col("order_id") == F.col("k_order")) & (F.col("store_id") == F.col("k_store")),
                        "left"))
