@@ -76,10 +76,9 @@ def product_keys(shop_product: DataFrame, *extra: str) -> DataFrame:
             F.struct(F.lit("s").alias("kind"), F.col("product_sku").alias("value")),
         )).alias("key"),
     )
+    kept = [c for c in keyed.columns if c != "key"]
     return (keyed.where(F.col("key.value").isNotNull())
-            .withColumn("match_kind", F.col("key.kind"))
-            .withColumn("match_value", F.col("key.value"))
-            .drop("key"))
+            .select(*kept, F.col("key.kind").alias("match_kind"), F.col("key.value").alias("match_value")))
 
 
 def join_products(lines: DataFrame, products: DataFrame, how: str = "inner") -> DataFrame:
