@@ -1,4 +1,4 @@
-"""Request URLs for list pages and detail bodies."""
+"""Request URLs for list pages and detail bodies, and the keyed merge helpers."""
 
 from ledgerloom.sources import api
 
@@ -42,3 +42,22 @@ def test_upsert_by_key(spark):
     rows = sorted(tuple(r) for r in table.collect())
     assert rows == [(1, "a", "z", 5.0), (2, "a", "x", 9.0), (3, "b", "y", 2.0), (4, "c", "w", 3.0),
                     (5, None, "v", 4.0)]
+
+
+def test_first_stored_limited_to_keys_equals_full_lookup(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerloom.sources.api import first_stored
+
+    # Made-up stored rows: repeated keys, NULL key parts and a key no batch brings.
+    table = spark.createDataFrame(
+        [(5, "A", "s1", "late"), (2, "A", "s1", "early"), (3, "B", None, "x"), (4, None, "s1", "y"),
+         (7, "C", "s2", "other"), (1, "B", "s2", "b")],
+        "id bigint, order_id string, store_id string, note string")
+    keys = {"k_order": F.col("order_id"), "k_store": F.col("store_id")}
+    wanted = spark.createDataFrame([("A", "s1"), ("B", "s2"), ("Z", "s9"), ("A", "s1")],
+                                   "order_id string, store_id string")
+    full = {tuple(r) for r in first_stored(table, keys, ["note"]).collect()}
+    limited = {tuple(r) for r in first_stored(table, keys, ["note"], only=wanted).collect()}
+    assert limited == {r for r in full if (r[0], r[1]) in {("A", "s1"), ("B", "s2")}}
+    assert limited == {("A", "s1", 2, "early"), ("B", "s2", 1, "b")}
