@@ -61,3 +61,17 @@ def test_first_stored_limited_to_keys_equals_full_lookup(spark):
     limited = {tuple(r) for r in first_stored(table, keys, ["note"], only=wanted).collect()}
     assert limited == {r for r in full if (r[0], r[1]) in {("A", "s1"), ("B", "s2")}}
     assert limited == {("A", "s1", 2, "early"), ("B", "s2", 1, "b")}
+
+
+def test_known_order_keys_limited_to_page_keys(spark):
+    from ledgerloom.operators.sync import known_order_keys
+
+    # Made-up orders: padded ids, a repeated key and NULL key parts.
+    orders = spark.createDataFrame(
+        [(" 10 ", "ST1"), ("10", "ST1 "), ("11", None), (None, "ST2"), ("12", "ST2"), ("13", "ST3")],
+        "order_id string, store_id string")
+    brought = spark.createDataFrame([("10", "ST1"), ("12", "ST2"), ("99", "ST9")], "order_id string, store_id string")
+    full = {tuple(r) for r in known_order_keys(orders).collect()}
+    limited = {tuple(r) for r in known_order_keys(orders, only=brought).collect()}
+    assert full == {("10", "ST1"), ("12", "ST2"), ("13", "ST3")}
+    assert limited == {("10", "ST1"), ("12", "ST2")}
