@@ -3,9 +3,9 @@
 ``row_number()`` over a window with no (or a low-cardinality) partition puts every
 row in a single task. Here the rows are range-partitioned by the sort key
 (Spark samples the key, so ties on a leading column still spread over many
-partitions), cut from their lineage with a reliable checkpoint so both passes
-below see the same partitions, numbered inside each partition, and shifted by
-the row counts of the earlier partitions. Only one count per partition reaches
+partitions), numbered within their partition as they stand after that sort, cut
+from their lineage with a reliable checkpoint so both passes below see the same
+partitions, and shifted by the row counts of the earlier partitions. Only one count per partition reaches
 a broadcast, so its size is bounded by the partition count, not the data. Per-group
 starts (when numbering restarts per group) are joined without a broadcast hint.
 """
@@ -27,21 +27,17 @@ def with_row_number(df: DataFrame, order: list[Column], name: str = "row_number"
     numbers to be deterministic.
     """
     full_order = ([F.col(group).asc_nulls_last()] if group else []) + list(order)
-    ordered = df.orderBy(*full_order).withColumn("_rank_part", F.spark_partition_id())
-    ordered = cut_lineage(ordered)
-    counts = ordered.groupBy("_rank_part").agg(F.count(F.lit(1)).alias("_rank_n"))
-    offsets = counts.select(
-        "_rank_part",
-        (F.sum("_rank_n").over(Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_rank_offset"))
-    local = Window.partitionBy("_rank_part").orderBy(*full_order)
-    numbered = (ordered.join(F.broadcast(offsets), "_rank_part")
-                .withColumn(name, F.coalesce(F.col("_rank_offset"), F.lit(0)) + F.row_number().over(local)))
+    ordered = cut_lineage(df.orderBy(*full_order).withColumn("_rank_id", F.monotonically_increasing_id()))
+    # The id holds the partition above 33 bits that hold the row's place in it.
+    part = F.shiftright("_rank_id", 33)
+    counts = ordered.groupBy(part.alias("_rank_part")).agg(F.count(F.lit(1)).alias("_rank_n"))
+    before = Window.orderBy("_rank_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_rank_part", F.coalesce(F.sum("_rank_n").over(before), F.lit(0)).alias("_rank_offset"))
+    numbered = (ordered.join(F.broadcast(offsets), part == F.col("_rank_part"))
+                .withColumn(name, F.col("_rank_offset") + F.col("_rank_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1))
     if group:
         # One start per group: adaptive execution broadcasts it only when it measures small.
-        starts = numbered.groupBy(group).agg(F.min(name).alias("_rank_start"))
-        numbered = (numbered.join(starts, numbered[group].eqNullSafe(starts[group]))
-                    .drop(starts[group])
-                    .withColumn(name, F.col(name) - F.col("_rank_start") + 1)
-                    .drop("_rank_start"))
-    return numbered.drop("_rank_part", "_rank_n", "_rank_offset")
+        starts = numbered.groupBy(F.col(group).alias("_rank_group")).agg(F.min(name).alias("_rank_start"))
+        numbered = (numbered.join(starts, F.col(group).eqNullSafe(F.col("_rank_group")))
+                    .withColumn(name, F.col(name) - F.col("_rank_start") + 1))
+    return numbered.drop("_rank_id", "_rank_part", "_rank_offset", "_rank_group", "_rank_start")

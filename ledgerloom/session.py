@@ -87,3 +87,14 @@ def work_dir(spark: SparkSession, job: str) -> str:
 
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/ledgerloom-work/{job}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str = "step") -> DataFrame:
+    """Write ``df`` as Parquet to the work folder and read it back.
+
+    Loops use this rather than ``cut_lineage``: a checkpoint keeps the constraints the
+    optimizer derived, and these multiply from turn to turn.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
