@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerloom.llm.arrays import flat, span_hashes
+from ledgerloom.llm.arrays import flat, pieces, span_hashes
 from ledgerloom.llm.lookups import answers, by_class, in_blocks, in_order
 
+PIECE_BYTES = 1 << 19
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Unicode white space.
 SPACES = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -103,14 +104,18 @@ def default_ranks_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
 
 
-def distinct(table: pa.Table, text: str) -> tuple[np.ndarray, ...]:
-    """A block's bytes, text offsets and pre-token spans, with its distinct words' hashes,
-    first places and the word number of each pre-token."""
-    data, offsets = flat(table[text].combine_chunks())
-    starts = pre_tokens(data, offsets)
-    ends = np.append(starts[1:], len(data))[:len(starts)]
-    hashes, places, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    return data, offsets, starts, ends, hashes, places, word
+def words_of(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    """Starts, ends and hashes of all pre-tokens in the texts' bytes, and each text's first one."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    firsts, ahead, words = [], 0, 0
+    for low, high in pieces(texts, PIECE_BYTES):
+        data, offsets = flat(texts.slice(low, high - low))
+        starts = pre_tokens(data, offsets)
+        ends = np.append(starts[1:], len(data))[:len(starts)]
+        found.append((starts + ahead, ends + ahead, span_hashes(data, starts, ends)))
+        firsts.append(np.searchsorted(starts, offsets[:-1]) + words)
+        ahead, words = ahead + len(data), words + len(starts)
+    return *map(np.concatenate, zip(*found)), np.concatenate([*firsts, [words]])
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", name: str = "ids") -> DataFrame:
@@ -125,8 +130,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", name: s
     blocks, classes = in_blocks(docs.toDF(*fields), own)
 
     def ask(table: pa.Table) -> tuple[np.ndarray, dict]:
-        data, _, starts, ends, hashes, places, _ = distinct(table, own)
-        whole = data.tobytes()
+        texts = table[own].combine_chunks()
+        starts, ends, words, _ = words_of(texts)
+        hashes, places = np.unique(words, return_index=True)
+        whole = flat(texts)[0].tobytes()
         return hashes, {"word": pa.array([whole[a:b] for a, b in zip(starts[places].tolist(), ends[places].tolist())], pa.binary())}
 
     def answer(asked: list[pa.RecordBatch]) -> tuple[list[dict], list[int]]:
@@ -144,14 +151,14 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", name: s
         return replies, [len(known)]
 
     def assemble(table: pa.Table, replies: pa.Table) -> pa.Table:
-        _, offsets, starts, _, hashes, _, word = distinct(table, own)
+        _, _, words, firsts = words_of(table[own].combine_chunks())
+        hashes, word = np.unique(words, return_inverse=True)
         order, _ = by_class(hashes, classes)
         lists = pa.chunked_array([x["ids"] for x in in_order(replies)] or [pa.array([], pa.list_(pa.uint32()))]).combine_chunks()
         place = np.empty(len(hashes), np.int64)
         place[order] = np.arange(len(order))
         ids = lists.take(pa.array(place[word]))
-        ends = np.append(ids.offsets.to_numpy(), 0)[:len(ids) + 1]
-        rows = ends[np.searchsorted(starts, offsets)]
+        rows = ids.offsets.to_numpy()[firsts]
         whole = pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), ids.flatten().cast(pa.int32()))
         return pa.table([*(table[f] for f in fields), whole], [*fields, "ids"])
 
@@ -162,15 +169,18 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", name: s
 
 
 def decoded(ids: str, ranks: dict[bytes, int]):
-    """The bytes of a column of token ids."""
+    """The bytes of a column of token ids; NULL decodes to nothing."""
     tokens = [b""] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         tokens[rank] = token
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        table = pa.array(tokens, pa.binary())
-        return pa.array([None if x.values is None else b"".join(table.take(x.values).to_pylist()) for x in lists], pa.binary())
+        found = pa.array(tokens, pa.large_binary()).take(lists.flatten())
+        ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
+        data, starts = flat(found)
+        return pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(lists), [None, pa.py_buffer(starts[ends]), pa.py_buffer(data)]).cast(pa.binary())
 
     return decode(ids)
 

@@ -34,11 +34,12 @@ ESCAPE = (1 << BITS) - 1
 ORDERS = (1, 2, 3, 5)
 SLOTS = 1 << 21
 PAD = 16
-STEP = 32
+STEP = 64
 #: Count that every bit starts with, log odds kept in 1/16, first weight, and learning rates.
 PRIOR, SCALE, WEIGHT, RATE, MAP_RATE = 0.4, 16, 0.35, 0.01, 0.05
 BUCKETS = 24
 LANES = 4096
+WORD_BYTES = 1 << 19
 STRETCH = 4096
 
 LOWER = np.arange(256, dtype=np.uint8)
@@ -192,10 +193,14 @@ def _read(whole: np.ndarray, starts: np.ndarray, lengths: np.ndarray, table: np.
 
 def word_spans(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash and row of every word between ASCII white space, with A-Z in lower case."""
-    data, offsets = flat(texts)
-    data = LOWER[data]
-    starts, ends = runs(~BLANK[data], offsets)
-    return span_hashes(data, starts, ends), np.searchsorted(offsets, starts, "right") - 1
+    found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for low, high in pieces(texts, WORD_BYTES):
+        data, offsets = flat(texts.slice(low, high - low))
+        data = LOWER[data]
+        starts, ends = runs(~BLANK[data], offsets)
+        rows = np.diff(np.searchsorted(starts, offsets))
+        found.append((span_hashes(data, starts, ends), np.repeat(np.arange(low, high), rows)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def score(docs: DataFrame, learned: Column, text: str = "text") -> DataFrame:
@@ -246,7 +251,7 @@ def score(docs: DataFrame, learned: Column, text: str = "text") -> DataFrame:
         tokens = np.bincount(row, minlength=len(rows)) + 1
         logs = np.bincount(row, np.log10(times + 1), len(rows)) + end - tokens * size
         known = np.bincount(row[times > 0], minlength=len(rows)) + int(end > 0)
-        scores = np.concatenate([mixed_scores(texts.slice(a, b - a), symbols, table.value) for a, b in pieces(texts, 16 << 20)])
+        scores = np.concatenate([mixed_scores(texts.slice(a, b - a), symbols, table.value) for a, b in pieces(texts, 1 << 20)])
         return pa.table([*(rows[f] for f in fields if f != own), pa.array(tokens), pa.array(known), pa.array(logs), pa.array(scores)],
                         [*(f for f in fields if f != own), "n_tokens", "n_known", "base_score", "score"])
 
