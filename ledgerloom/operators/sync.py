@@ -163,11 +163,11 @@ def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
     blank_id = F.col("order_id").isNull() | (F.col("order_id") == "")
     keyed = items.where(~blank_id & ~F.col("blank_key"))
     known = known_order_keys(orders, only=keyed.select("order_id", "store_id")).withColumn("stored", F.lit(True))
-    first_run = (keyed.groupBy("order_id", "store_id").agg(F.min("run_id").alias("first_run"))
+    first_run = (keyed.groupBy("order_id", "store_id").agg(F.min(F.struct("run_id", "source")).alias("first_run"))
                  .join(known, (F.col("order_id") == F.col("k_order")) & (F.col("store_id") == F.col("k_store")),
                        "left"))
     created = (first_run.where(F.col("stored").isNull())
-               .groupBy(F.col("first_run").alias("run_id")).agg(F.count(F.lit(1)).alias("created_keys")))
+               .groupBy("first_run.run_id", "first_run.source").agg(F.count(F.lit(1)).alias("created_keys")))
     per_run = (items.groupBy("source", "run_id")
                .agg(F.sum(F.when(blank_id, 1).otherwise(0)).alias("skipped"),
                     F.sum(F.when(~blank_id & F.col("blank_key"), 1).otherwise(0)).alias("loose"),
@@ -175,7 +175,7 @@ def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
     runs = (walked.groupBy("source", "run_id")
             .agg(F.max("fetched_at").alias("sync_datetime"),
                  F.sum(F.when(F.col("doc").isNull(), 1).otherwise(0)).alias("errors")))
-    out = (runs.join(per_run, ["source", "run_id"], "left").join(created, "run_id", "left")
+    out = (runs.join(per_run, ["source", "run_id"], "left").join(created, ["source", "run_id"], "left")
            .select(F.col("source").alias("source_name"), "run_id", "sync_datetime",
                    (F.coalesce("created_keys", F.lit(0)) + F.coalesce("loose", F.lit(0))).alias("created"),
                    (F.coalesce("keyed_items", F.lit(0)) - F.coalesce("created_keys", F.lit(0))).alias("updated"),

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import audit, quality
 from ledgerloom.operators.line_report import order_line_report as _line_report
+from ledgerloom.plans.ingest import write_and_read
+from ledgerloom.session import work_dir
 from ledgerloom.tables import Tables
 
 AS_OF = audit.DEFAULT_AS_OF
@@ -95,9 +97,21 @@ def duplicate_key_profile(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def constraint_split(spark: SparkSession, root: str) -> DataFrame:
-    """Each order and line row with its ok flag and the first broken constraint."""
-    return quality.constraint_split(Tables(spark, root))
+def constraint_split(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each order and line row with its ok flag and the first broken constraint.
+
+    Writes the accepted rows of each table under ``out``, and the rejected ones with their
+    reason to ``quarantine/``.
+    """
+    t = Tables(spark, root)
+    target = out or work_dir(spark, "constraint_split")
+    split = write_and_read(quality.constraint_split(t), f"{target}/constraint_split.parquet")
+    for name in ("shop_order", "order_detail"):
+        judged = split.where(F.col("table_name") == name).select(F.col("row_id").alias("id"), "ok", "reason")
+        met = t[name].join(judged, "id")
+        met.where("ok").drop("ok", "reason").write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+        met.where("not ok").drop("ok").write.mode("overwrite").parquet(f"{target}/quarantine/{name}.parquet")
+    return split
 
 
 def required_field_split(spark: SparkSession, root: str) -> DataFrame:
@@ -111,18 +125,19 @@ def top_stores(spark: SparkSession, root: str) -> DataFrame:
     return quality.top_stores(Tables(spark, root)["order_detail"])
 
 
-def deduplicate_order_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines without repeats: the oldest per order, name, SKU and store."""
-    kept = quality.deduplicate_order_lines(Tables(spark, root)["order_detail"])
+def deduplicate_order_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Lines without repeats: the oldest per order, name, SKU and store. Writes the line table
+    without them under ``out``."""
+    target = out or work_dir(spark, "deduplicate_order_lines")
+    kept = write_and_read(quality.deduplicate_order_lines(Tables(spark, root)["order_detail"]),
+                          f"{target}/order_detail.parquet")
     return kept.select("id", "order_linked_id", "product_name", "product_sku", "store_id", "total")
 
 
-def deduplicate_orders(spark: SparkSession, root: str) -> DataFrame:
-    """Orders without repeats: the oldest row per (order_id, store_id)."""
-    kept = quality.deduplicate_orders(Tables(spark, root)["shop_order"])
+def deduplicate_orders(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Orders without repeats: the oldest row per (order_id, store_id). Writes the order table
+    without them under ``out``, then the line table without repeated lines."""
+    target = out or work_dir(spark, "deduplicate_orders")
+    kept = write_and_read(quality.deduplicate_orders(Tables(spark, root)["shop_order"]), f"{target}/shop_order.parquet")
+    deduplicate_order_lines(spark, root, target)
     return kept.select("id", "order_id", "store_id", "payment_status", "order_total", "order_created_at")
-
-
-def status_counts(df: DataFrame, column: str) -> DataFrame:
-    """Row count per value of ``column`` (a small summary for job logs)."""
-    return df.groupBy(column).agg(F.count(F.lit(1)).alias("rows"))

@@ -143,7 +143,7 @@ def sheet_product_sync(spark: SparkSession, root: str, out: str | None = None) -
     written = write_and_read(result, f"{target}/sheet_product_upsert.parquet")
     sheets.apply_products(t["shop_product"], written).write.mode("overwrite").parquet(
         f"{target}/shop_product.parquet")
-    return written
+    return written.drop("supplied")
 
 
 def resolve_lookup_names(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,7 @@ per row), so a sync costs a few shuffles whatever the table size.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -99,6 +100,8 @@ def formula_columns(df: DataFrame, formulas: dict[str, str], inputs: list[str])
     computed = df.select("*", *[numeric[n].alias(f"__n_{n}") for n in inputs],
                          F.coalesce(*bad, no_error).alias("_input_error"))
     for out_name, sql in formulas.items():
+        if re.search(r"[/%]", re.sub(r"'[^']*'", "", sql)):
+            raise ValueError(f"{out_name}: a zero divisor would stop the job; use try_divide or try_mod")
         expr = sql
         for n in sorted(inputs, key=len, reverse=True):
             expr = _replace_name(expr, n, f"`__n_{n}`")
@@ -113,8 +116,6 @@ def formula_columns(df: DataFrame, formulas: dict[str, str], inputs: list[str])
 
 def _replace_name(expr: str, name: str, replacement: str) -> str:
     """Replace whole-word, case-insensitive uses of a column name in a formula."""
-    import re
-
     return re.sub(rf"(?i)(?<![\w`]){re.escape(name)}(?![\w`])", replacement, expr)
 
 

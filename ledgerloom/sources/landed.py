@@ -95,7 +95,7 @@ def _integer_at(doc: Column, path: str) -> Column:
     kind = F.schema_of_variant(value)
     as_text = F.try_variant_get(doc, path, "string")
     return (F.when(kind.isin(*_INTEGRAL), F.try_variant_get(doc, path, "bigint"))
-            .when((kind == "STRING") & as_text.rlike(r"^-?\d+$"), as_text.cast("bigint")))
+            .when((kind == "STRING") & as_text.rlike(r"^-?\d+$"), as_text.try_cast("bigint")))
 
 
 def _first_integer(doc: Column, keys) -> Column:

@@ -69,14 +69,14 @@ def _replay(root):
     by_sku = {(o, n, s) for o, n, s, _, _ in stored if o is not None}
     by_amount = {(o, n, t, q) for o, n, _, t, q in stored if o is not None and t is not None and q is not None}
     elements = _elements(root)
+    # One element of each group survives: the last one, also where a page is landed twice at once.
     last = {}
-    for landing, line in elements:
-        group = line[:3]
-        last[group] = max(last.get(group, landing), landing)
+    for k, (landing, line) in enumerate(elements):
+        last[line[:3]] = max(last.get(line[:3], ()), (landing, [(v is not None, v) for v in line], k))
     rows = []
-    for landing, line in elements:
+    for k, (landing, line) in enumerate(elements):
         order, name, sku, total, qty = line[0], line[1], line[2], line[3], line[4]
-        if landing != last[line[:3]]:
+        if k != last[line[:3]][2]:
             action = "skipped"
         elif order is not None and ((order, name, sku) in by_sku or (order, name, total, qty) in by_amount):
             action = "updated"
