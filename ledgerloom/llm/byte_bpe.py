@@ -4,8 +4,9 @@ Texts are split into pre-tokens by the usual byte-level BPE pattern
 
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
 
-The distinct pre-tokens are shuffled, encoded once each by the rank file, and their ids joined
-back to every place where the word stands. Decoding looks up each id in the token-byte table.
+The distinct pre-tokens are shuffled and encoded once each by the rank file. The answer names a
+word's tokens by their lengths, which give the ids at every place where the word stands.
+Decoding looks up each id in the token-byte table.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from ledgerloom.llm.arrays import flat, pieces, span_hashes
 from ledgerloom.llm.lookups import answers, by_class, in_blocks, in_order
 
 PIECE_BYTES = 1 << 19
+#: Text in one block; larger blocks ask less often about the same word and take more memory.
+BLOCK_BYTES = 6 << 20
+DECODED_ROWS = 500
 OTHER, LETTER, NUMBER, SPACE = range(4)
 #: Unicode white space.
 SPACES = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
@@ -118,6 +122,18 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return *map(np.concatenate, zip(*found)), np.concatenate([*firsts, [words]])
 
 
+def token_lists(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lengths: np.ndarray,
+                ranks: dict[bytes, int]) -> pa.ListArray:
+    """The token ids of the words ``data[start:end]``, whose tokens have these ``lengths`` one after another."""
+    whole = data.tobytes()
+    joined = b"".join([whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
+    cuts = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64)
+    at = cuts.tolist()
+    ids = np.fromiter((ranks[joined[a:b]] for a, b in zip(at, at[1:])), np.int32, len(lengths))
+    firsts = np.searchsorted(cuts, np.concatenate([[0], np.cumsum(ends - starts)]))
+    return pa.ListArray.from_arrays(pa.array(firsts.astype(np.int32)), pa.array(ids))
+
+
 def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", name: str = "ids") -> DataFrame:
     """Adds ``name``, the token ids of each whole text as ``array<int>``; NULL counts as empty.
 
@@ -127,7 +143,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", name: s
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
     fields = [f"_{k}" for k in range(len(docs.columns))]
     own = fields[docs.columns.index(text)]
-    blocks, classes = in_blocks(docs.toDF(*fields), own)
+    blocks, classes = in_blocks(docs.toDF(*fields), own, BLOCK_BYTES)
 
     def ask(table: pa.Table) -> tuple[np.ndarray, dict]:
         texts = table[own].combine_chunks()
@@ -136,25 +152,29 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", name: s
         whole = flat(texts)[0].tobytes()
         return hashes, {"word": pa.array([whole[a:b] for a, b in zip(starts[places].tolist(), ends[places].tolist())], pa.binary())}
 
-    def answer(asked: list[pa.RecordBatch]) -> tuple[list[dict], list[int]]:
+    def answer(asked: list[dict[str, pa.Array]]) -> tuple[list[dict], list[int]]:
         encoder = word_encoder(vocabulary)
         known: dict[bytes, list[int]] = {}
         replies = []
-        for batch in asked:
+        for question in asked:
             found = []
-            for word in batch["word"].to_pylist():
-                ids = known.get(word)
-                if ids is None:
-                    ids = known[word] = encoder._encode_single_piece(word)
-                found.append(ids)
-            replies.append({"ids": pa.array(found, pa.list_(pa.uint32()))})
+            for word in question["word"].to_pylist():
+                lengths = known.get(word)
+                if lengths is None:
+                    tokens = encoder.decode_tokens_bytes(encoder._encode_single_piece(word))
+                    lengths = known[word] = [len(token) for token in tokens]
+                found += lengths
+            replies.append({"length": np.array(found, np.uint16)})
         return replies, [len(known)]
 
     def assemble(table: pa.Table, replies: pa.Table) -> pa.Table:
-        _, _, words, firsts = words_of(table[own].combine_chunks())
-        hashes, word = np.unique(words, return_inverse=True)
+        texts = table[own].combine_chunks()
+        starts, ends, words, firsts = words_of(texts)
+        hashes, places, word = np.unique(words, return_index=True, return_inverse=True)
         order, _ = by_class(hashes, classes)
-        lists = pa.chunked_array([x["ids"] for x in in_order(replies)] or [pa.array([], pa.list_(pa.uint32()))]).combine_chunks()
+        starts, ends = starts[places[order]], ends[places[order]]
+        lengths = np.concatenate([np.zeros(0, np.int64), *(x["length"].to_numpy() for x in in_order(replies))])
+        lists = token_lists(flat(texts)[0], starts, ends, lengths, vocabulary.value)
         place = np.empty(len(hashes), np.int64)
         place[order] = np.arange(len(order))
         ids = lists.take(pa.array(place[word]))
@@ -176,11 +196,15 @@ def decoded(ids: str, ranks: dict[bytes, int]):
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
-        found = pa.array(tokens, pa.large_binary()).take(lists.flatten())
-        ends = np.concatenate([[0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy())])
-        data, starts = flat(found)
-        return pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(lists), [None, pa.py_buffer(starts[ends]), pa.py_buffer(data)]).cast(pa.binary())
+        known = pa.array(tokens, pa.large_binary())
+        found = [pa.array([], pa.binary())]
+        for row in range(0, len(lists), DECODED_ROWS):
+            part = lists.slice(row, DECODED_ROWS)
+            ends = np.concatenate([[0], np.cumsum(part.value_lengths().fill_null(0).to_numpy())])
+            data, starts = flat(known.take(part.flatten()))
+            found.append(pa.LargeBinaryArray.from_buffers(
+                pa.large_binary(), len(part), [None, pa.py_buffer(starts[ends]), pa.py_buffer(data)]).cast(pa.binary()))
+        return pa.concat_arrays(found)
 
     return decode(ids)
 

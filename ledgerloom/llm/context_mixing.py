@@ -227,10 +227,10 @@ def score(docs: DataFrame, learned: Column, text: str = "text") -> DataFrame:
         taught = rows["learned"].to_numpy()[row]
         return distinct, {"word": distinct, "times": np.bincount(word[taught], minlength=len(distinct))}
 
-    def answer(asked: list[pa.RecordBatch]) -> tuple[list[dict], list[int]]:
+    def answer(asked: list[dict[str, pa.Array]]) -> tuple[list[dict], list[int]]:
         words, word = np.unique(np.concatenate([x["word"].to_numpy() for x in asked]), return_inverse=True)
         times = np.bincount(word, np.concatenate([x["times"].to_numpy() for x in asked]), len(words)).astype(np.int64)
-        ends = np.cumsum([len(x) for x in asked])
+        ends = np.cumsum([len(x["word"]) for x in asked])
         return [{"times": times[x]} for x in np.split(word, ends[:-1])], [int(times.sum()), int(np.count_nonzero(times))]
 
     found = stored(answers(blocks, classes, ask, answer))

@@ -15,22 +15,37 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.llm.arrays import flat
+
 BLOCK_BYTES = 4 << 20
 
 
 def packed(**columns: np.ndarray | pa.Array) -> bytes:
-    """Equally long columns as one compressed value."""
-    batch = pa.RecordBatch.from_pydict({k: pa.array(v) for k, v in columns.items()})
+    """Columns as one compressed value; words travel as bytes and lengths, which compress better than offsets."""
+    parts = {}
+    for name, column in columns.items():
+        column = pa.array(column)
+        if pa.types.is_binary(column.type):
+            data, offsets = flat(column)
+            parts[f"{name} bytes"], column = pa.array(data), pa.array(np.diff(offsets).astype(np.uint32))
+        parts[name] = column
+    batch = pa.RecordBatch.from_pydict({k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in parts.items()})
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
-def unpacked(value: bytes) -> pa.RecordBatch:
+def unpacked(value: bytes) -> dict[str, pa.Array]:
     """The columns that ``packed`` made the value of."""
     with pa.ipc.open_stream(value) as stream:
-        return stream.read_next_batch()
+        batch = stream.read_next_batch()
+    columns = {name: batch[name].flatten() for name in batch.schema.names}
+    for name in [name for name in columns if f"{name} bytes" in columns]:
+        offsets = np.concatenate([[0], np.cumsum(columns[name].to_numpy())]).astype(np.int32)
+        data = columns.pop(f"{name} bytes").to_numpy()
+        columns[name] = pa.BinaryArray.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return columns
 
 
 def in_blocks(docs: DataFrame, text: str, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
@@ -49,7 +64,7 @@ def by_class(hashes: np.ndarray, classes: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def answers(blocks: DataFrame, classes: int, ask: Callable[[pa.Table], tuple[np.ndarray, dict]],
-            answer: Callable[[list[pa.RecordBatch]], tuple[list[dict], list[int]]]) -> DataFrame:
+            answer: Callable[[list[dict[str, pa.Array]]], tuple[list[dict], list[int]]]) -> DataFrame:
     """``(block, class, answer, totals)`` rows for the questions of every block.
 
     ``ask`` gets a block's rows and returns the hashes of its distinct words, ascending, with the
@@ -78,6 +93,6 @@ def answers(blocks: DataFrame, classes: int, ask: Callable[[pa.Table], tuple[np.
     return asked.groupBy("class").applyInArrow(replies, "block int, class int, answer binary, totals array<bigint>")
 
 
-def in_order(table: pa.Table) -> list[pa.RecordBatch]:
+def in_order(table: pa.Table) -> list[dict[str, pa.Array]]:
     """A block's answers by class: the order of ``by_class`` over its distinct words."""
     return [unpacked(x.as_buffer()) for x in table.sort_by("class")["answer"]]
