@@ -120,6 +120,14 @@ def normalize_dates(raw: Column) -> Column:
     return stamp.cast("date")
 
 
+def written_date(raw: Column) -> Column:
+    """The date a value is written with: alone, or before a time that :func:`parse_wall_clock`
+    reads. Slashed dates are day first, dashed ones year first; anything else is NULL."""
+    text = F.regexp_replace(raw, r"(?U)^\s+|\s+$", "")
+    alone = text.rlike(r"^(\d{4}-\d{1,2}-\d{1,2}|\d{1,2}/\d{1,2}/\d{4})$")
+    return parse_wall_clock(F.when(alone, F.concat(text, F.lit(" 00:00"))).otherwise(raw)).cast("date")
+
+
 MONTH_LABELS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 

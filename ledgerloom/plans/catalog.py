@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import period_calendar as calendar_frame
-from ledgerloom.operators import assign, hierarchy, linking
+from ledgerloom.operators import assign, hierarchy, linking, suggest
 from ledgerloom.plans.ingest import write_and_read
 from ledgerloom.session import work_dir
 from ledgerloom.tables import Tables
@@ -172,3 +172,8 @@ def generate_period_targets(spark: SparkSession, root: str, plans: DataFrame, ou
                              f"{dest}/target_plan_rows.parquet")
     assign.apply_targets(t["period_target"], written).write.mode("overwrite").parquet(f"{dest}/period_target.parquet")
     return written
+
+
+def suggest_product_sections(spark: SparkSession, root: str) -> DataFrame:
+    """A section for every unassigned product, from products of the same name."""
+    return suggest.suggest_product_sections(Tables(spark, root))

@@ -132,3 +132,25 @@ def formula_columns(spark: SparkSession, root: str, formulas: dict[str, str]) ->
                            for f, a in SHEET_TEXT_FIELDS.items()])
     ok, rejected = database.formula_columns(mapped, formulas, ["price"])
     return ok.withColumn("reason", F.lit(None).cast("string")).unionByName(rejected, allowMissingColumns=True)
+
+
+def map_table_columns(source: DataFrame, mappings: tuple[database.Mapping, ...], keys: tuple[str, ...] = (),
+                      times: tuple[str, ...] = (), dates: tuple[str, ...] = ()) -> DataFrame:
+    """A relational source table as target columns, one row per source row with its ``id``."""
+    mapped = database.map_table_columns(source, mappings, {"id": F.col("id")})
+    typed = database.typed_columns(mapped, keys, times, dates)
+    return typed.select("id", *(name for name in typed.columns if name != "id"))
+
+
+def clear_source_lineage(spark: SparkSession, lineage: DataFrame, source_table: str, connector: str,
+                         out: str | None = None) -> DataFrame:
+    """Forget what a connector loaded from one source table, so that it can sync afresh.
+
+    Writes the remaining lineage and, as ``removed.parquet``, how many owned and ownerless rows
+    went; loaded rows themselves stay. Returns the remaining lineage.
+    """
+    out = out or work_dir(spark, "clear_source_lineage")
+    gone = F.coalesce(database.loaded_from(source_table, connector), F.lit(False))
+    removed = lineage.where(gone).agg(F.count("connector").alias("owned"), F.count_if(F.col("connector").isNull()).alias("ownerless"))
+    removed.write.mode("overwrite").parquet(f"{out}/removed.parquet")
+    return write_and_read(lineage.where(~gone), f"{out}/lineage.parquet")

@@ -7,11 +7,11 @@ read back from what was written, so the caller never recomputes the merge.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType, TimestampNTZType
 
-from ledgerloom.operators import sync
+from ledgerloom.operators import reconcile, sync
 from ledgerloom.session import work_dir
 from ledgerloom.sources import api, landed, mapping, sheets
 from ledgerloom.tables import Tables
@@ -275,3 +275,44 @@ def fetch_api_pages(spark: SparkSession, list_plans: DataFrame, detail_parents:
     target = out or work_dir(spark, "fetch_api_pages")
     return write_and_read(fetched.select("source", "kind", "run_id", "page", "parent_id", "fetched_at", "body",
                                          "error", "url"), f"{target}/landed_page.parquet", mode="append")
+
+
+DETAIL_LINE_SCHEMA = StructType([StructField(name, StringType()) for name in (
+    "order_linked_id", "store_id", "order_detail_uuid", "product_name", "product_sku", "total", "currency_code")])
+DETAIL_LINE_MAPPING = {
+    "order_linked_id": "parent:id", "store_id": "parent:store_id", "order_detail_uuid": "id", "product_name": "name",
+    "product_sku": "sku", "total": "total", "currency_code": "const:SAR",
+}
+# A plain decimal number, or how a large or small JSON number is spelled as text.
+AMOUNT = r"^[+-]?(\d+\.?\d*|\.\d+)$|^-?\d\.\d+E-?\d+$"
+
+
+def map_detail_fields(spark: SparkSession, root: str, fields: dict | None = None) -> DataFrame:
+    """Landed detail lines as order line columns, by a mapping that also reads the parent order."""
+    rows = landed.detail_items(Tables(spark, root)["landed_page"]).where(landed.is_object(F.col("item")))
+    mapped = mapping.map_detail_fields(rows, fields or DETAIL_LINE_MAPPING, DETAIL_LINE_SCHEMA, ITEM_PLACE)
+    return mapped.withColumns({"pos": F.col("pos").cast("int"),
+                               "total": F.when(F.col("total").rlike(AMOUNT), F.col("total").cast("double"))})
+
+
+def normalize_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Creation date of every landed list item as written, with an ok flag."""
+    return landed.normalize_dates(Tables(spark, root)["landed_page"])
+
+
+def status_filter(spark: SparkSession, root: str, status: str = "completed") -> DataFrame:
+    """Landed list items in one workflow status."""
+    items = mapping.status_filter(landed.list_items(Tables(spark, root)["landed_page"]), status)
+    return items.select("source", "run_id", "page", F.col("pos").cast("int").alias("pos"), "order_id",
+                        landed.text_at(F.col("item"), "$.statusName").alias("status_name"))
+
+
+def next_fetch_requests(spark: SparkSession, root: str, list_url: Column, detail_url: str) -> DataFrame:
+    """The store API requests due next, one URL each."""
+    return api.next_requests(Tables(spark, root)["landed_page"], parents_missing_details(spark, root), list_url, detail_url)
+
+
+def reconcile_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Landed orders against stored ones: missing orders, changed statuses, totals that disagree."""
+    t = Tables(spark, root)
+    return reconcile.reconcile_orders(t["landed_page"], t["shop_order"], t["order_detail"])

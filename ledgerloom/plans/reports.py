@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import income
+from ledgerloom.operators import income, trend
+from ledgerloom.session import stored
 from ledgerloom.tables import Tables
 
 
@@ -56,3 +57,8 @@ def marketing_income_period(spark: SparkSession, root: str, period: str | None =
     """The marketing income report for one ``YYYYMM`` month (default: the latest month with a
     paid order), reading only that month's orders and targets. Empty without paid orders."""
     return _one_period(income.marketing_income_report, spark, root, period)
+
+
+def project_income_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Each project's income and profit by month, against earlier months and the year so far."""
+    return trend.project_income_trend(stored(project_income_report(spark, root), "project_income_trend"))

@@ -16,9 +16,10 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.dates import parse_wall_clock
 from ledgerloom.functions.text import strip_ws
 from ledgerloom.operators.ranking import with_row_number
 
@@ -78,6 +79,15 @@ def map_table_columns(df: DataFrame, mappings: tuple[Mapping, ...], keep: dict |
     return df.select(*out, *[c.alias(name) for name, c in (keep or {}).items()])
 
 
+def typed_columns(df: DataFrame, keys: tuple[str, ...] = (), times: tuple[str, ...] = (),
+                  dates: tuple[str, ...] = ()) -> DataFrame:
+    """Mapped text columns by their use: ``keys`` trimmed, ``times`` and ``dates`` as the wall clock wrote them."""
+    typed = {name: strip_ws(F.col(name)) for name in keys}
+    typed |= {name: parse_wall_clock(F.col(name)) for name in times}
+    typed |= {name: parse_wall_clock(F.col(name)).cast("date") for name in dates}
+    return df.withColumns(typed)
+
+
 _NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
 
 
@@ -214,6 +224,11 @@ def clear_lineage(lineage: DataFrame, connector: Connector) -> DataFrame:
     return lineage.where(~(same & (mine | F.col("connector_id").isNull())))
 
 
+def loaded_from(source_table: str, connector: str) -> Column:
+    """True for lineage rows of ``source_table`` that the named connector owns, or nobody."""
+    return (F.col("source_table") == source_table) & F.coalesce(F.col("connector") == connector, F.lit(True))
+
+
 def reset_products(tables: dict[str, DataFrame], lineage: DataFrame, connector: Connector,
                    delete_rows: bool) -> dict[str, DataFrame]:
     """Reset a product connector: drop its lineage and, with ``delete_rows``, the products it

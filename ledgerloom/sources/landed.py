@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.dates import parse_wall_clock, wall_clock_ok
+from ledgerloom.functions.dates import parse_wall_clock, wall_clock_ok, written_date
 from ledgerloom.functions.text import json_style_key
 
 # Keys that may hold a page's item array, in the order they are tried.
@@ -160,6 +160,14 @@ def normalize_timestamps(pages: DataFrame) -> DataFrame:
                         stamp.alias("parsed"), wall_clock_ok(F.col("raw"), stamp).alias("ok"))
 
 
+def normalize_dates(pages: DataFrame) -> DataFrame:
+    """The creation date of every list item as written, with an ok flag."""
+    items = item_created_text(list_items(pages))
+    date = written_date(F.col("raw"))
+    return items.select("source", "run_id", "page", F.col("pos").cast("int").alias("pos"), "raw",
+                        date.alias("parsed"), wall_clock_ok(F.col("raw"), date).alias("ok"))
+
+
 def item_keys(pages: DataFrame) -> DataFrame:
     """Distinct top-level keys of list items with their snake_case (JSON style) form."""
     items = list_items(pages)
