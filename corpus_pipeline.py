@@ -15,8 +15,9 @@ from ledgerloom.session import stored
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents written in a language: those without a letter go."""
-    return language.identify(docs).where(F.col("predicted.lang") != language.UNKNOWN).drop("predicted")
+    """Keeps the documents written in a language, known or not: those without a letter go."""
+    written = (F.col("predicted.lang") != language.UNKNOWN) | F.col("predicted.score").isNull()
+    return language.identify(docs).where(written).drop("predicted")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def fit(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: s
 def predict(docs: DataFrame, model: Model, text: str = "text") -> Column:
     """Struct of ``lang`` and ``score`` (0 to 1) for each whole text.
 
-    A text that is NULL or has no letter, or a model without languages, gives ``und`` and 0.
+    A text that is NULL or has no letter gives ``und`` and 0. With a model without languages, a text
+    with letters gives ``und`` and no score, as nothing could be judged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -131,9 +132,8 @@ def predict(docs: DataFrame, model: Model, text: str = "text") -> Column:
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(best)], ["lang", "score"])
 
     none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    if not model.languages:
-        return none
-    return F.when(F.col(text).rlike(r"\p{L}"), classify(F.col(text))).otherwise(none)
+    unjudged = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(None).cast("double").alias("score"))
+    return F.when(F.col(text).rlike(r"\p{L}"), classify(F.col(text)) if model.languages else unjudged).otherwise(none)
 
 
 def held_out(doc_id: str = "doc_id", parts: int = 4) -> Column:
