@@ -37,12 +37,17 @@ def escaped_role(role: Column) -> Column:
     return F.regexp_replace(escaped(role), "\n", "\\\\\n")
 
 
+def keyed(messages: DataFrame) -> DataFrame:
+    """Holds ``tree`` in a struct, which joins match also when the value inside is NULL."""
+    return messages.withColumn("tree", F.struct(F.col("tree").alias("id")))
+
+
 def threads(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role",
             text: str = "text") -> DataFrame:
     """Plain conversations as reply trees: each turn answers the one before it.
 
     Turns with the same number stand by role and text, NULL first; repeated rows are turns of
-    their own.
+    their own. The turns without a conversation id are one conversation, whose id is NULL.
     """
     order = Window.partitionBy(conversation).orderBy(turn, role, text)
     numbered = turns.select(F.col(conversation).alias("tree"), F.row_number().over(order).alias("place"),
@@ -55,9 +60,9 @@ def paths(messages: DataFrame) -> DataFrame:
     """``(tree, leaf, message, distance)`` for every message on the way from each leaf to its root.
 
     A message whose parent is missing is a root. Messages that answer each other in a circle
-    hang on no root and lie on no path.
+    hang on no root and lie on no path. A NULL ``tree`` is a tree like any other.
     """
-    known = messages.select("tree", "message", "parent").where("message is not null").dropDuplicates(["tree", "message"])
+    known = keyed(messages).select("tree", "message", "parent").where("message is not null").dropDuplicates(["tree", "message"])
     named = known.select("tree", F.col("message").alias("parent"), F.lit(True).alias("there"))
     jumps = stored(known.join(named, ["tree", "parent"], "left")
                         .select("tree", "message", F.when(F.col("there"), F.col("parent")).alias("up")))
@@ -74,7 +79,7 @@ def paths(messages: DataFrame) -> DataFrame:
         steps = stored(steps.join(after, ["tree", "up"]).select("tree", "message", F.col("next").alias("up")))
         reach *= 2
     whole = found.join(rooted, (found["tree"] == rooted["tree"]) & (found["message"] == rooted["root"]), "left_semi").select("tree", "leaf")
-    return found.join(whole, ["tree", "leaf"], "left_semi")
+    return found.join(whole, ["tree", "leaf"], "left_semi").withColumn("tree", F.col("tree.id"))
 
 
 def conversations(messages: DataFrame, best: int = 1, learned_role: str = "assistant") -> DataFrame:
@@ -86,10 +91,10 @@ def conversations(messages: DataFrame, best: int = 1, learned_role: str = "assis
     code points) of the learned role's texts inside ``formatted``.
     """
     empty = F.lit("")
-    said = messages.select("tree", "message", "score", (F.col("role") == learned_role).alias("learned"),
-                           F.concat(F.lit(OPEN), escaped_role(F.coalesce("role", empty)), F.lit("\n")).alias("head"),
-                           escaped(F.coalesce("text", empty)).alias("body"))
-    way = paths(messages)
+    said = keyed(messages).select("tree", "message", "score", (F.col("role") == learned_role).alias("learned"),
+                                  F.concat(F.lit(OPEN), escaped_role(F.coalesce("role", empty)), F.lit("\n")).alias("head"),
+                                  escaped(F.coalesce("text", empty)).alias("body"))
+    way = keyed(paths(messages))
     scores = (way.join(said.select("tree", "message", "score"), ["tree", "message"]).groupBy("tree", "leaf")
               .agg(F.coalesce(F.avg("score"), F.lit(0.0)).alias("mean")))
     ranked = scores.withColumn("rank", F.row_number().over(Window.partitionBy("tree").orderBy(F.desc("mean"), "leaf"))).where(F.col("rank") <= best)
@@ -100,7 +105,7 @@ def conversations(messages: DataFrame, best: int = 1, learned_role: str = "assis
     turn = F.struct(-F.col("distance"), F.concat("head", "body", F.lit(CLOSE)).alias("text"),
                     F.when(F.col("learned"), F.struct(F.col("at").alias("start"), F.length("body").alias("length"))).alias("span"))
     return (placed.groupBy("tree", "leaf", "rank").agg(F.array_sort(F.collect_list(turn)).alias("turns"))
-            .select("tree", "leaf", "rank", F.array_join("turns.text", "").alias("formatted"),
+            .select(F.col("tree.id").alias("tree"), "leaf", "rank", F.array_join("turns.text", "").alias("formatted"),
                     F.filter("turns.span", lambda s: s.isNotNull()).alias("loss")))
 
 

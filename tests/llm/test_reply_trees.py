@@ -39,3 +39,10 @@ def test_branches_are_ranked_by_score(spark):
     found = conversations(messages, best=2).select("tree", "rank", turns_of("formatted")["text"].alias("texts"), loss_text("formatted", "loss").alias("learned"))
     assert sorted(map(tuple, found.collect())) == [(1, 1, ["q", "good", "more"], "good"), (1, 2, ["q", "bad"], "bad"),
                                                    (2, 1, ["alone"], ""), (2, 2, ["elsewhere"], "")]
+
+
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    rows = [(None, 1, "user", "q", "x"), (None, 2, "assistant", "a", "x"), (None, 3, "user", "more", "x"), (1, 1, "user", "alone", "x")]
+    found = {r.conv_id: r for r in conversation_digests(spark.createDataFrame(rows, TURNS)).collect()}
+    assert {conv: r.n_turns for conv, r in found.items()} == {None: 3, 1: 1}
+    assert found[None].turns_sha256 == digest("user\nq\nassistant\na\nuser\nmore\n") and found[None].loss_sha256 == digest("a")
