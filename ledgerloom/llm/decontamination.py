@@ -1,9 +1,13 @@
 """Benchmark passages inside training documents, found by spaced seeds.
 
-A window of ``SPAN`` words is hashed once per mask; mask ``r`` ignores every word whose place
-leaves remainder ``r``, so a window with words exchanged at such places keeps that hash. Test and
-training hashes are joined, and a hit counts only if at least ``least`` of the window's words are
-equal. Words are runs of letters and digits in lower case, so punctuation and case don't matter.
+Windows of ``SPAN`` words overlap if at least ``least`` of their words are equal, place by place. To
+find them all, the places are dealt into two parts more than words may be exchanged, and a window
+is hashed once for every two parts: whatever words are exchanged, two parts stay whole and keep
+their hash. Test and training hashes are joined, and then the equal words are counted.
+
+A test text of fewer words is one window of its own length, in which the same share of words may
+be exchanged; a text of one or two words is thus found wherever they stand. Words are runs of
+letters and digits in lower case, so punctuation and case don't matter.
 
 Before the join a bit filter built from the test hashes drops nearly all training windows. Its
 size is fixed; a larger benchmark only lets more windows through to the join, which decides.
@@ -12,6 +16,7 @@ size is fixed; a larger benchmark only lets more windows through to the join, wh
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +28,6 @@ from ledgerloom.llm.arrays import flat, mix, pieces, runs, span_hashes
 from ledgerloom.session import stored
 
 SPAN = 12
-MASKS = 3
 FILTER_BITS = 1 << 24
 
 WORD_BYTES = np.zeros(256, bool)
@@ -32,26 +36,34 @@ WORD_BYTES[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *ran
 FACTORS = mix(np.arange(1, SPAN + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes of the texts, each window's first word, its row, and its hash per mask."""
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every word of the texts."""
     data, offsets = flat(pc.utf8_lower(texts.cast(pa.large_string())))
     starts, ends = runs(WORD_BYTES[data], offsets)
     words = span_hashes(data, starts, ends)
     first = np.searchsorted(starts, offsets)
-    row = np.repeat(np.arange(len(texts)), np.diff(first))
-    n = max(0, len(words) - SPAN + 1)
-    parts = np.zeros((MASKS, n), np.uint64)
-    for place in range(SPAN):
-        parts[place % MASKS] += words[place:place + n] * FACTORS[place]
-    at = np.flatnonzero(row[:n] == row[SPAN - 1:]) if n else np.zeros(0, np.int64)
-    seeds = mix(parts.sum(0)[at] - parts[:, at] + FACTORS[:MASKS, None])
-    return words, at, row[at], seeds
+    return words, np.repeat(np.arange(len(texts)), np.diff(first))
+
+
+def exchanged(span: int, least: int) -> int:
+    """How many words of a window of ``span`` words may differ."""
+    return span * (SPAN - least) // SPAN
+
+
+def seeds(words: np.ndarray, at: np.ndarray, span: int, least: int) -> Iterator[np.ndarray]:
+    """Hashes of the windows that start at ``at``, one array for every two parts of their places."""
+    parts = np.zeros((exchanged(span, least) + 2, len(at)), np.uint64)
+    for place in range(span):
+        parts[place % len(parts)] += words[at + place] * FACTORS[place]
+    for k, (a, b) in enumerate(combinations(range(len(parts)), 2)):
+        yield mix(parts[a] + parts[b] + mix(np.array([span << 32 | k + 1], np.uint64)))
 
 
-def seed_hits(docs: DataFrame, text: str, bits: bytes | None = None) -> DataFrame:
+def seed_hits(docs: DataFrame, text: str, least: int, spans: list[int] | None = None, bits: bytes | None = None) -> DataFrame:
     """``seed``, ``at`` (first word) and ``words`` of each window, beside the other columns.
 
-    With ``bits`` only the windows that pass the filter are returned.
+    Windows have the lengths ``spans`` and must pass the filter ``bits``. Without ``spans`` they have
+    ``SPAN`` words, and a shorter text is one window.
     """
     others = [name for name in docs.columns if name != text]
     passes = None if bits is None else docs.sparkSession.sparkContext.broadcast(bits)
@@ -60,18 +72,23 @@ def seed_hits(docs: DataFrame, text: str, bits: bytes | None = None) -> DataFram
         known = None if passes is None else np.unpackbits(np.frombuffer(passes.value, np.uint8), bitorder="little").view(bool)
         for batch in batches:
             for low, high in pieces(batch[text]):
-                words, at, row, seeds = windows(batch[text].slice(low, high - low))
-                place = at - at[np.searchsorted(row, row)]
-                for seed in seeds:
-                    hit = np.arange(len(at))
-                    if known is not None:
-                        hit = np.flatnonzero(known[seed & np.uint64(FILTER_BITS - 1)])
-                        hit = hit[known[(seed[hit] >> np.uint64(32)) & np.uint64(FILTER_BITS - 1)]]
-                    held = words[at[hit, None] + np.arange(SPAN)].view(np.int64)
-                    arrays = [batch[name].take(pa.array(row[hit] + low)) for name in others]
-                    arrays += [pa.array(seed[hit].view(np.int64)), pa.array(place[hit]),
-                               pa.ListArray.from_arrays(pa.array(np.arange(len(hit) + 1, dtype=np.int32) * SPAN), pa.array(held.ravel()))]
-                    yield pa.RecordBatch.from_arrays(arrays, [*others, "seed", "at", "words"])
+                words, row = word_hashes(batch[text].slice(low, high - low))
+                first = np.searchsorted(row, np.arange(high - low + 1))
+                for span in spans or range(1, SPAN + 1):
+                    at = np.flatnonzero(row[:max(0, len(row) - span + 1)] == row[span - 1:])
+                    if spans is None and span < SPAN:
+                        at = at[np.diff(first)[row[at]] == span]
+                    for seed in seeds(words, at, span, least):
+                        hit = np.arange(len(at))
+                        if known is not None:
+                            hit = np.flatnonzero(known[seed & np.uint64(FILTER_BITS - 1)])
+                            hit = hit[known[(seed[hit] >> np.uint64(32)) & np.uint64(FILTER_BITS - 1)]]
+                        start = at[hit]
+                        held = words[start[:, None] + np.arange(span)].view(np.int64)
+                        arrays = [batch[name].take(pa.array(row[start] + low)) for name in others]
+                        arrays += [pa.array(seed[hit].view(np.int64)), pa.array(start - first[row[start]]),
+                                   pa.ListArray.from_arrays(pa.array(np.arange(len(hit) + 1, dtype=np.int32) * span), pa.array(held.ravel()))]
+                        yield pa.RecordBatch.from_arrays(arrays, [*others, "seed", "at", "words"])
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
     return docs.mapInArrow(find, f"{kinds}, seed bigint, at bigint, words array<bigint>")
@@ -96,8 +113,8 @@ def overlaps(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", text: st
              item_id: str = "item_id", item_text: str = "text", least: int = 10) -> DataFrame:
     """One row per document and benchmark item it overlaps: ids, number of windows, first word.
 
-    A window that several items hold alike counts for the closest, then the smallest id. Texts of
-    fewer than ``SPAN`` words have no window. Repeated rows of a document count as one.
+    A window that several items hold alike counts for the closest, then the smallest id. Repeated
+    rows of a document count as one.
     """
     key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("key")
     return _overlaps(docs.select(key, F.col(text).alias("text")), tests.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")), least).select(
@@ -105,13 +122,14 @@ def overlaps(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", text: st
 
 
 def _overlaps(docs: DataFrame, tests: DataFrame, least: int) -> DataFrame:
-    held = stored(seed_hits(tests, "text").groupBy("seed", "words").agg(F.min("item").alias("item")))
-    hits = stored(seed_hits(docs, "text", filter_bits(held)))
+    held = stored(seed_hits(tests, "text", least).groupBy("seed", "words").agg(F.min("item").alias("item")))
+    spans = sorted(r[0] for r in held.select(F.size("words")).distinct().collect())
+    hits = stored(seed_hits(docs, "text", least, spans or [SPAN], filter_bits(held)))
     equal = F.size(F.filter(F.zip_with("words", "test", lambda a, b: a == b), lambda same: same))
     # Copies share windows: each distinct window is compared once, then meets its documents again.
     windows_found = (hits.select("seed", "words").distinct()
                      .join(held.withColumnRenamed("words", "test"), "seed").withColumn("equal", equal)
-                     .where(F.col("equal") >= least)
+                     .where(F.size("words") - F.col("equal") <= F.floor(F.size("words") * (SPAN - least) / SPAN))
                      .groupBy("words").agg(F.min(F.struct(-F.col("equal"), "item")).alias("best"))
                      .select("words", "best.item"))
     return (hits.select("key", "at", "words").join(windows_found, "words")

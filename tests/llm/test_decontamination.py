@@ -5,16 +5,17 @@ from ledgerloom.llm.decontamination import SPAN, decontaminate, overlaps
 
 
 def plain_overlaps(docs, tests, least=10):
-    """Every window pair compared, under each mask."""
+    """Every window pair compared by its equal words; a short passage is one window."""
     words = lambda t: re.findall(r"[0-9a-z\x80-\U0010ffff]+", (t or "").lower())
     found = set()
     for i, text in docs:
         for item, passage in tests:
             a, b = words(text), words(passage)
-            for p in range(len(a) - SPAN + 1):
-                for q in range(len(b) - SPAN + 1):
-                    same = [a[p + k] == b[q + k] for k in range(SPAN)]
-                    if sum(same) >= least and any(all(s for k, s in enumerate(same) if k % 3 != r) for r in range(3)):
+            span = min(SPAN, len(b))
+            for p in range(len(a) - span + 1 if b else 0):
+                for q in range(len(b) - span + 1):
+                    same = [a[p + k] == b[q + k] for k in range(span)]
+                    if (span - sum(same)) * SPAN <= span * (SPAN - least):
                         found.add((i, item))
     return found
 
@@ -43,3 +44,19 @@ def test_overlaps_match_comparing_all_windows(spark, documents):
     assert decontaminate(docs, benchmark).where("doc_id is null").count() == 1
     assert overlaps(documents([]), benchmark).count() == 0
     assert decontaminate(docs, benchmark.limit(0)).count() == len(rows)
+
+
+def test_any_two_exchanged_words_and_short_items_are_found(documents, spark):
+    words = [f"w{k}" for k in range(SPAN)]
+    rows = []
+    for a in range(SPAN):
+        for b in range(a):
+            rows.append((len(rows), " ".join("other" if k in (a, b) else w for k, w in enumerate(words))))
+    pairs = len(rows)
+    short = ["one", "two words", "six words are in this item", "seven words of which one is different"]
+    rows += [(pairs + k, f"before {text} after") for k, text in enumerate(short)]
+    rows += [(100, "seven words of which none is different"), (101, "two other words"), (102, "six words are in that item"), (103, "...")]
+    tests = [(0, " ".join(words)), *((k + 1, text) for k, text in enumerate(short)), (9, "!")]
+    found = {(r.doc_id, r.item_id) for r in overlaps(documents(rows), spark.createDataFrame(tests, "item_id bigint, text string")).collect()}
+    assert found == plain_overlaps(rows, tests)
+    assert found >= {(i, 0) for i in range(pairs)} | {(pairs + k, k + 1) for k in range(len(short))} | {(100, 4)}
