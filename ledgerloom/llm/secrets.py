@@ -1,7 +1,7 @@
 """Secrets in whole texts, judged by who else holds the same value.
 
 Three fixed patterns find assignments, access keys and long hex strings. Beyond them, every long
-run of letters and digits mixed is a candidate. The candidates' hashes are counted over the whole
+run of letters and digits mixed is a candidate, unless the whole of it reads as words. The candidates' hashes are counted over the whole
 corpus by distinct repositories and owners: a value that several owners hold is a copied example,
 one that stays with few owners is taken for a live credential and reported as ``owned``.
 
@@ -23,8 +23,13 @@ PATTERNS = {
     "owned": (r"[A-Za-z0-9+/_=-]{20,}", 0),
 }
 LEAST_ASSIGNED = 8
-#: What a candidate holds beside its length: a digit, a letter, and no long run of letters alone.
-MIXED = r"^(?=.*[0-9])(?=.*[A-Za-z])(?!.*[A-Za-z]{12})"
+#: What a candidate holds beside its length: a digit and a letter.
+MIXED = r"^(?=.*[0-9])(?=.*[A-Za-z])"
+#: Words are long runs of letters, and pairs of letters that are frequent in European languages
+#: start at a third of the value's places or more. In random values they start at about one in 17.
+LONG_WORD = r"[A-Za-z]{12}"
+FREQUENT_PAIRS = ("(?i)(?=th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|al|ar|st|to|nt|ng|se|ha|as|ou|io|le"
+                  "|ve|co|me|de|hi|ri|ro|ic|ne|ea|ra|ce|li|ch|ll|be|ma|si|om|ur|ca|el|ta|la|ns|di|ec|et|un|tr)")
 KINDS = tuple(PATTERNS)
 MASK = "[SECRET]"
 
@@ -47,6 +52,12 @@ def matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
+def candidate(value: Column) -> Column:
+    """Whether a long run may be a key: letters and digits mixed that don't read as words."""
+    words = value.rlike(LONG_WORD) & (F.regexp_count(value, F.lit(FREQUENT_PAIRS)) * 3 >= F.length(value))
+    return value.rlike(MIXED) & ~words
+
+
 def joined(spans: Column) -> Column:
     """``kind:start:end`` of each span, by start and then kind, parted by commas."""
     names = F.array(*map(F.lit, KINDS))
@@ -66,7 +77,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     base = F.concat(assigned, matches(whole, "access"), matches(whole, "hex"))
     found = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                         F.col(repository).alias("repository"), F.col(owner).alias("owner"), base.alias("base"),
-                        F.filter(matches(whole, "owned"), lambda s: s["value"].rlike(MIXED)).alias("runs"))
+                        F.filter(matches(whole, "owned"), lambda s: candidate(s["value"])).alias("runs"))
     apart = F.filter("runs", lambda r: ~F.exists("base", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
     found = stored(found.withColumn("runs", apart))
     held = (found.select("row", "repository", "owner", F.explode(F.concat("base", "runs")).alias("span"))
