@@ -9,6 +9,9 @@ A test text of fewer words is one window of its own length, in which the same sh
 be exchanged; a text of one or two words is thus found wherever they stand. Words are runs of
 letters and digits in lower case, so punctuation and case don't matter.
 
+Items may share passages. An overlap names one item for each distinct test window, and
+``passage_items`` lists all items that hold a window, so none is lost and no pairs are multiplied.
+
 Before the join a bit filter built from the test hashes drops nearly all training windows. Its
 size is fixed; a larger benchmark only lets more windows through to the join, which decides.
 """
@@ -111,38 +114,46 @@ def filter_bits(seeds: DataFrame) -> bytes:
 
 def overlaps(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", text: str = "text",
              item_id: str = "item_id", item_text: str = "text", least: int = 10) -> DataFrame:
-    """One row per document and benchmark item it overlaps: ids, number of windows, first word.
+    """One row per document and benchmark item it overlaps: ids, number of windows, first word, passages.
 
-    A window that several items hold alike counts for the closest, then the smallest id. Repeated
-    rows of a document count as one.
+    ``passages`` are the test windows met. One that several items hold alike counts for the smallest
+    id here; ``passage_items`` has the others. Repeated rows of a document count as one.
     """
     key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text")).alias("key")
-    return _overlaps(docs.select(key, F.col(text).alias("text")), tests.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")), least).select(
-        F.col("key.id").alias(doc_id), F.col("item").alias(item_id), "windows", "first_word")
+    hits, met = _met(docs.select(key, F.col(text).alias("text")), tests.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")), least)
+    return (hits.select("key", "at", "words").join(met, "words").groupBy("key", "item")
+            .agg(F.count_distinct("at").alias("windows"), F.min("at").alias("first_word"), F.array_sort(F.collect_set("passage")).alias("passages"))
+            .select(F.col("key.id").alias(doc_id), F.col("item").alias(item_id), "windows", "first_word", "passages"))
+
+
+def passage_items(tests: DataFrame, item_id: str = "item_id", item_text: str = "text") -> DataFrame:
+    """``passage`` and id of every benchmark item that holds it, for all windows of the items."""
+    # With all words equal there is one seed a window.
+    windows = seed_hits(tests.select(F.col(item_id).alias("item"), F.col(item_text).alias("text")), "text", SPAN)
+    return windows.select(F.xxhash64("words").alias("passage"), F.col("item").alias(item_id)).distinct()
 
 
-def _overlaps(docs: DataFrame, tests: DataFrame, least: int) -> DataFrame:
+def _met(docs: DataFrame, tests: DataFrame, least: int) -> tuple[DataFrame, DataFrame]:
+    """Document windows that may overlap, and ``(words, passage, item)`` of those that do."""
     held = stored(seed_hits(tests, "text", least).groupBy("seed", "words").agg(F.min("item").alias("item")))
     spans = sorted(r[0] for r in held.select(F.size("words")).distinct().collect())
     hits = stored(seed_hits(docs, "text", least, spans or [SPAN], filter_bits(held)))
     equal = F.size(F.filter(F.zip_with("words", "test", lambda a, b: a == b), lambda same: same))
     # Copies share windows: each distinct window is compared once, then meets its documents again.
-    windows_found = (hits.select("seed", "words").distinct()
-                     .join(held.withColumnRenamed("words", "test"), "seed").withColumn("equal", equal)
-                     .where(F.size("words") - F.col("equal") <= F.floor(F.size("words") * (SPAN - least) / SPAN))
-                     .groupBy("words").agg(F.min(F.struct(-F.col("equal"), "item")).alias("best"))
-                     .select("words", "best.item"))
-    return (hits.select("key", "at", "words").join(windows_found, "words")
-            .groupBy("key", "item").agg(F.count_distinct("at").alias("windows"), F.min("at").alias("first_word")))
+    met = (hits.select("seed", "words").distinct()
+           .join(held.withColumnRenamed("words", "test"), "seed").withColumn("equal", equal)
+           .where(F.size("words") - F.col("equal") <= F.floor(F.size("words") * (SPAN - least) / SPAN))
+           .select("words", F.xxhash64("test").alias("passage"), "item").distinct())
+    return hits, met
 
 
 def decontaminate(docs: DataFrame, tests: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   item_text: str = "text", least: int = 10) -> DataFrame:
     """The documents that overlap no benchmark item; rows without an id are judged by their text."""
     key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("text"))
-    found = _overlaps(docs.select(key.alias("key"), F.col(text).alias("text")),
-                      tests.select(F.monotonically_increasing_id().alias("item"), F.col(item_text).alias("text")), least)
-    found = found.select(F.col("key").alias("_found")).distinct()
+    hits, met = _met(docs.select(key.alias("key"), F.col(text).alias("text")),
+                     tests.select(F.lit(0).alias("item"), F.col(item_text).alias("text")), least)
+    found = hits.join(met, "words", "left_semi").select(F.col("key").alias("_found")).distinct()
     return docs.join(found, key == found["_found"], "left_anti")
 
 

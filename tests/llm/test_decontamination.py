@@ -1,7 +1,9 @@
 import random
 import re
 
-from ledgerloom.llm.decontamination import SPAN, decontaminate, overlaps
+from pyspark.sql import functions as F
+
+from ledgerloom.llm.decontamination import SPAN, decontaminate, overlaps, passage_items
 
 
 def plain_overlaps(docs, tests, least=10):
@@ -60,3 +62,14 @@ def test_any_two_exchanged_words_and_short_items_are_found(documents, spark):
     found = {(r.doc_id, r.item_id) for r in overlaps(documents(rows), spark.createDataFrame(tests, "item_id bigint, text string")).collect()}
     assert found == plain_overlaps(rows, tests)
     assert found >= {(i, 0) for i in range(pairs)} | {(pairs + k, k + 1) for k in range(len(short))} | {(100, 4)}
+
+
+def test_items_that_share_a_passage_are_all_reachable(documents, spark):
+    shared = " ".join(f"w{k}" for k in range(SPAN + 3))
+    tests = [(1, f"{shared} one end"), (2, f"another start {shared}"), (3, shared.replace("w7", "other")), (4, "short item"), (5, "Short item!")]
+    rows = [(1, shared), (2, f"{shared} a short item"), (3, "clean words"), (4, shared.replace("w7", "other"))]
+    benchmark = spark.createDataFrame(tests, "item_id bigint, text string")
+    found = overlaps(documents(rows), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (1, 3), (2, 1), (2, 3), (2, 4), (4, 1), (4, 3)}
+    reached = found.select("doc_id", F.explode("passages").alias("passage")).join(passage_items(benchmark), "passage")
+    assert {(r.doc_id, r.item_id) for r in reached.collect()} == plain_overlaps(rows, tests)
