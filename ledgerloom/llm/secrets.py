@@ -3,7 +3,9 @@
 Three fixed patterns find assignments, access keys and long hex strings. Beyond them, every long
 run of letters and digits mixed is a candidate, unless the whole of it reads as words. The candidates' hashes are counted over the whole
 corpus by distinct repositories and owners: a value that several owners hold is a copied example,
-one that stays with few owners is taken for a live credential and reported as ``owned``.
+one that stays with few owners is taken for a live credential and reported as ``owned``. Owners
+alone decide: a key that its owner pasted into thousands of repositories still opens the owner's
+door. The repositories are counted beside them, to show how far a value has spread.
 
 All work is SQL functions. Positions count code points from 0; an end is exclusive.
 """
@@ -70,7 +72,8 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
 
     ``spans`` holds the base spans and the ``owned`` ones: candidates outside all base spans that
     at most ``most_owners`` owners hold. ``copied`` counts the spans whose value more owners
-    hold. A NULL text is empty; a NULL owner or repository counts for none.
+    hold; ``owners`` and ``repositories`` are the most that hold one of the row's values. A NULL
+    text is empty; a NULL owner or repository counts for none.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
     assigned = F.filter(matches(whole, "assign"), lambda s: F.length(s["value"]) >= LEAST_ASSIGNED)
@@ -86,10 +89,11 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
               .groupBy("value").agg(F.count_distinct("owner").alias("owners"), F.count_distinct("repository").alias("repositories")))
     judged = (held.join(owners, "value").groupBy("row")
               .agg(F.collect_list(F.when((F.col("span.kind") == KINDS.index("owned")) & (F.col("owners") <= most_owners), F.col("span"))).alias("owned"),
-                   F.count_if(F.col("owners") > most_owners).alias("copied"), F.max("repositories").alias("repositories")))
+                   F.count_if(F.col("owners") > most_owners).alias("copied"),
+                   F.max("owners").alias("owners"), F.max("repositories").alias("repositories")))
     spans = F.concat("base", F.coalesce("owned", F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")))
-    return found.join(judged, "row", "left").select("doc_id", "text_hash", "base", spans.alias("spans"),
-                                                    F.coalesce("copied", F.lit(0)).alias("copied"), F.coalesce("repositories", F.lit(0)).alias("repositories"))
+    counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("copied", "owners", "repositories")]
+    return found.join(judged, "row", "left").select("doc_id", "text_hash", "base", spans.alias("spans"), *counts)
 
 
 def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source") -> DataFrame:
@@ -115,4 +119,4 @@ def documents_secrets(spark, folder: str) -> DataFrame:
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
     counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
-                        (F.size("spans") - F.size("base")).cast("bigint").alias("n_owned"), "copied")
+                        (F.size("spans") - F.size("base")).cast("bigint").alias("n_owned"), "copied", "owners", "repositories")
