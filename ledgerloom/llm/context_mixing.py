@@ -2,14 +2,14 @@
 
 Texts are read as symbols of five bits: the 30 most frequent bytes of the training texts are one
 symbol each, any other byte an escape and its two halves. Every symbol is predicted bit by bit. One predictor per context length looks up how often a one and
-a zero followed the hashed context in the training texts. Their log odds are added with weights
+a zero followed the context in the training texts. Their log odds are added with weights
 that the bit's place in the symbol selects; while a text is read, its weights move after every
 ``STEP`` symbols towards what predicted best, and a small map of the mixed odds is corrected by the
 bits seen. The sum of the bits' log probabilities is the text's score.
 
-The counts cover all training texts. Each context length has ``SLOTS`` slots, so the model has one
-size whatever the corpus; contexts that share a slot share its counts. Beside the score stands a
-unigram word score with counts over all training words.
+The counts cover all training texts, and every context has its own: the model grows with the
+corpus. It stands in no single place; each block of texts asks for the contexts it holds. Beside the
+score stands a unigram word score with counts over all training words.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import flat, pieces, runs, span_hashes
+from ledgerloom.llm.arrays import flat, mix, pieces, runs, span_hashes
 from ledgerloom.llm.language import held_out
 from ledgerloom.llm.lookups import answers, by_class, in_blocks, in_order
 from ledgerloom.session import stored
@@ -31,8 +32,9 @@ from ledgerloom.session import stored
 BITS = 5
 ESCAPE = (1 << BITS) - 1
 #: Context lengths in symbols.
-ORDERS = (1, 2, 3, 5)
-SLOTS = 1 << 21
+ORDERS = (5, 3, 2, 1)
+#: Where the leaves of each context length start in one shared range of 32 bits.
+FIRST_LEAF = {5: 0, 3: 1 << 30, 2: (1 << 30) + (1 << 20), 1: (1 << 30) + (2 << 20)}
 PAD = 16
 STEP = 64
 #: Count that every bit starts with, log odds kept in 1/16, first weight, and learning rates.
@@ -86,62 +88,98 @@ def padded(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return whole, offsets[:-1] + ahead, lengths
 
 
-def slot(context: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """Slot of a context and the bits of the symbol already known."""
-    return ((context ^ (node * np.uint32(0x9E3779B1))) * np.uint32(0x85EBCA6B)) >> np.uint32(32 - SLOTS.bit_length() + 1)
+def distinct_leaves(whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct leaves of all context lengths, ascending, and each place's leaf for each length.
 
-
-def contexts(whole: np.ndarray, places: np.ndarray) -> Iterator[np.ndarray]:
-    """A hash of the symbols before each place, for each context length; ``BITS`` bits stay free."""
-    context = np.zeros(places.shape, np.uint32)
+    A leaf is a context with the symbol after it; its number holds ``BITS`` bits for each of them.
+    """
+    longest = whole.astype(np.uint32)
     for back in range(1, max(ORDERS) + 1):
-        context = (context + whole.take(places - back) + np.uint32(1)) * np.uint32(0x9E3779B1)
-        context ^= context >> np.uint32(15)
-        if back in ORDERS:
-            yield (context * np.uint32(0xC2B2AE35)) >> np.uint32(BITS)
+        longest[back:] |= whole[:-back].astype(np.uint32) << np.uint32(BITS * back)
+    found, places, known = [], np.zeros((len(ORDERS), len(whole)), np.int32), 0
+    for k, order in enumerate(ORDERS):
+        # Short leaves are numbered in a table of all there can be. Long ones are numbered symbol
+        # by symbol, so that their table has one part for each beginning that occurs.
+        split = BITS * max(0, order - 3)
+        own = longest & np.uint32((1 << BITS * (order + 1)) - 1)
+        begun, number = numbered(own >> np.uint32(split), 1 << BITS * (order + 1) - split)
+        while split:
+            split -= BITS
+            next_symbol = own >> np.uint32(split) & np.uint32(ESCAPE)
+            held, number = numbered(number << BITS | next_symbol.astype(np.int32), len(begun) << BITS)
+            begun = begun[held >> BITS] << BITS | held & ESCAPE
+        np.add(number, known, out=places[k])
+        found.append((begun + FIRST_LEAF[order]).astype(np.uint32))
+        known += len(begun)
+    return np.concatenate(found), places
+
+
+def numbered(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values, ascending, and each value's number among them; all are below ``size``."""
+    if size > 16 * len(values):  # a table would be mostly empty
+        return np.unique(values, return_inverse=True)
+    there = np.zeros(size, bool)
+    there[values] = True
+    distinct = np.flatnonzero(there)
+    number = np.zeros(size, np.int32)
+    number[distinct] = np.arange(len(distinct), dtype=np.int32)
+    return distinct, number.take(values)
+
+
+def context_classes(leaves: np.ndarray) -> np.ndarray:
+    """Hashes that keep all leaves of a context in one class."""
+    return mix((leaves >> np.uint32(BITS)).astype(np.uint64) + np.uint64(1))
+
+
+def log_odds(leaves: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Log odds of a one for each bit on the way to each of the ascending ``leaves``, as signed bytes."""
+    odds = np.zeros((BITS, len(leaves)), np.int8)
+    for depth in range(BITS if len(leaves) else 0):
+        node = leaves >> np.uint32(BITS - depth)
+        fresh = np.ones(len(node), bool)
+        fresh[1:] = node[1:] != node[:-1]
+        first = np.flatnonzero(fresh)
+        one = leaves >> np.uint32(BITS - 1 - depth) & np.uint32(1)
+        ones, both = np.add.reduceat(times * one, first), np.add.reduceat(times, first)
+        each = np.log((ones + PRIOR) / (both - ones + PRIOR)) * SCALE
+        odds[depth] = np.clip(np.round(each), -127, 127).astype(np.int8)[np.cumsum(fresh) - 1]
+    return odds
+
+
+def context_odds(blocks: DataFrame, classes: int, text: str, symbols: np.ndarray) -> DataFrame:
+    """Answers with the ``log_odds`` of every leaf of every block, counted over all learned texts."""
+
+    def ask(rows: pa.Table) -> tuple[np.ndarray, dict]:
+        whole, starts, lengths = padded(rows[text].combine_chunks(), symbols)
+        leaves, places = distinct_leaves(whole)
+        taught = rows["learned"].to_numpy()
+        starts, lengths = starts[taught], lengths[taught]
+        read = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+        times = sum(np.bincount(own[read], minlength=len(leaves)) for own in places)
+        return context_classes(leaves), {"leaf": leaves, "times": times.astype(np.uint32)}
 
+    def answer(asked: list[dict[str, pa.Array]]) -> tuple[list[dict], list[int]]:
+        leaves, leaf = np.unique(np.concatenate([x["leaf"].to_numpy() for x in asked]), return_inverse=True)
+        times = np.bincount(leaf, np.concatenate([x["times"].to_numpy() for x in asked]), len(leaves))
+        odds = log_odds(leaves, times)
+        ends = np.cumsum([len(x["leaf"]) for x in asked])
+        return [{f"odds{depth}": own[x] for depth, own in enumerate(odds)} for x in np.split(leaf, ends[:-1])], []
 
-def count_bits(docs: DataFrame, text: str, symbols: np.ndarray) -> DataFrame:
-    """``(slot, zeros, ones)`` summed over the texts; slots of all context lengths in one range."""
+    return answers(blocks, classes, ask, answer)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, len(ORDERS) * SLOTS), np.int64)
-        for batch in batches:
-            for low, high in pieces(batch[text]):
-                whole, starts, lengths = padded(batch[text].slice(low, high - low), symbols)
-                read = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-                for k, context in enumerate(contexts(whole, read)):
-                    distinct, times = np.unique(context << np.uint32(BITS) | whole[read], return_counts=True)
-                    symbol, context = distinct & np.uint32(ESCAPE), distinct >> np.uint32(BITS)
-                    for depth in range(BITS):
-                        node = np.uint32(1 << depth) | symbol >> np.uint32(BITS - depth)
-                        bit = symbol >> np.uint32(BITS - 1 - depth) & np.uint32(1)
-                        place = slot(context, node).astype(np.int64) + k * SLOTS
-                        np.add.at(seen.ravel(), place + bit * np.int64(seen.shape[1]), times)
-        for part in range(0, seen.shape[1], SLOTS):
-            filled = part + np.flatnonzero(seen[:, part:part + SLOTS].any(0))
-            yield pa.RecordBatch.from_arrays([pa.array(filled), *map(pa.array, seen[:, filled])], ["slot", "zeros", "ones"])
-
-    counted = docs.select(text).mapInArrow(count, "slot bigint, zeros bigint, ones bigint")
-    return counted.groupBy("slot").agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"))
-
-
-def log_odds(counts: DataFrame) -> np.ndarray:
-    """The model: one signed byte of log odds per slot, fetched from the summed counts."""
-    odds = F.log((F.col("ones") + PRIOR) / (F.col("zeros") + PRIOR)) * SCALE
-    fetched = counts.select("slot", F.greatest(F.lit(-127), F.least(F.lit(127), F.round(odds))).cast("tinyint").alias("odds")).toArrow()
-    table = np.zeros(len(ORDERS) * SLOTS, np.int8)
-    table[fetched["slot"].to_numpy()] = fetched["odds"].to_numpy()
-    return table
-
-
-def mixed_scores(texts: pa.Array, symbols: np.ndarray, table: np.ndarray) -> np.ndarray:
+
+def mixed_scores(texts: pa.Array, symbols: np.ndarray, replies: list[dict[str, pa.Array]], classes: int) -> np.ndarray:
     """Log10 probability of each text, read in stretches of ``STRETCH`` symbols side by side.
 
     Weights start afresh with a stretch; its first contexts reach back into the one before.
     Stretches don't influence each other, so a text's score depends on nothing else.
     """
     whole, starts, lengths = padded(texts, symbols)
+    leaves, places = distinct_leaves(whole)
+    order, _ = by_class(context_classes(leaves), classes)
+    odds = np.zeros((BITS, len(leaves)), np.int8)
+    for depth in range(BITS):
+        odds[depth, order] = np.concatenate([x[f"odds{depth}"].to_numpy() for x in replies])
     parts = -(-lengths // STRETCH)
     text = np.repeat(np.arange(len(texts)), parts)
     ahead = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * STRETCH
@@ -150,28 +188,26 @@ def mixed_scores(texts: pa.Array, symbols: np.ndarray, table: np.ndarray) -> np.
     total = np.zeros(len(text))
     for low in range(0, len(text), LANES):
         lanes = order[low:low + LANES]
-        total[lanes] = _read(whole, starts[lanes], lengths[lanes], table)
+        total[lanes] = _read(whole, starts[lanes], lengths[lanes], places, odds)
     return np.bincount(text, total, len(texts)) / math.log(10)
 
 
-def _read(whole: np.ndarray, starts: np.ndarray, lengths: np.ndarray, table: np.ndarray) -> np.ndarray:
+def _read(whole: np.ndarray, starts: np.ndarray, lengths: np.ndarray, leaves: np.ndarray, odds_of: np.ndarray) -> np.ndarray:
     """Natural log probabilities of stretches that stand by falling length."""
     total = np.zeros(len(starts))
     weights = np.full((BITS, len(ORDERS), len(starts)), WEIGHT / SCALE, np.float32)
     refined = np.zeros((len(starts), BUCKETS), np.float32)
-    parts = table.reshape(len(ORDERS), SLOTS)
     for at in range(0, int(lengths[0]), STEP):
         n = int(np.searchsorted(-lengths, -at))
         live = at + np.arange(STEP) < lengths[:n, None]
         places = np.minimum(starts[:n, None] + at + np.arange(STEP), len(whole) - 1)
         live = None if live.all() else live.astype(np.float32)
         symbol = whole.take(places).astype(np.uint32)
-        hashes = list(contexts(whole, places))
+        held = [own.take(places).astype(np.intp) for own in leaves]
         lane = np.arange(n)[:, None] * BUCKETS
         for depth in range(BITS):
-            node = np.uint32(1 << depth) | symbol >> np.uint32(BITS - depth)
             sign = (symbol >> np.uint32(BITS - 1 - depth) & np.uint32(1)).astype(np.float32) * 2 - 1
-            inputs = [part.take(slot(h, node).astype(np.int64)).astype(np.float32) for part, h in zip(parts, hashes)]
+            inputs = [odds_of[depth].take(leaf).astype(np.float32) for leaf in held]
             own = weights[depth, :, :n]
             odds = inputs[0] * own[0, :, None]
             for x, weight in zip(inputs[1:], own[1:]):
@@ -211,14 +247,12 @@ def score(docs: DataFrame, learned: Column, text: str = "text") -> DataFrame:
     count, ``score`` that of the context mixing model. NULL counts as empty. Words are told apart
     by 64-bit hashes.
     """
-    spark = docs.sparkSession
     docs = docs.withColumn("_learned", learned)
     fields = [f"_{k}" for k in range(len(docs.columns) - 1)]
     own = fields[docs.columns.index(text)]
     plain = docs.toDF(*fields, "learned")
     taught = plain.where("learned")
     symbols = alphabet(taught, own)
-    table = spark.sparkContext.broadcast(log_odds(count_bits(taught, own, symbols)))
     blocks, classes = in_blocks(plain, own)
 
     def ask(rows: pa.Table) -> tuple[np.ndarray, dict]:
@@ -240,24 +274,26 @@ def score(docs: DataFrame, learned: Column, text: str = "text") -> DataFrame:
     size = math.log10(train_tokens + (distinct_words or 0) + (texts > 0) + 1)
     end = math.log10(texts + 1)
 
+    replied = found.union(context_odds(blocks, classes, own, symbols).withColumn("class", F.col("class") + classes))
+
     def assemble(rows: pa.Table, replies: pa.Table) -> pa.Table:
         texts = rows[own].combine_chunks()
         words, row = word_spans(texts)
         distinct, word = np.unique(words, return_inverse=True)
         order, _ = by_class(distinct, classes)
         times = np.zeros(len(distinct), np.int64)
-        times[order] = np.concatenate([np.zeros(0, np.int64), *(x["times"].to_numpy() for x in in_order(replies))])
+        times[order] = np.concatenate([np.zeros(0, np.int64), *(x["times"].to_numpy() for x in in_order(replies.filter(pc.less(replies["class"], classes))))])
         times = times[word]
         tokens = np.bincount(row, minlength=len(rows)) + 1
         logs = np.bincount(row, np.log10(times + 1), len(rows)) + end - tokens * size
         known = np.bincount(row[times > 0], minlength=len(rows)) + int(end > 0)
-        scores = np.concatenate([mixed_scores(texts.slice(a, b - a), symbols, table.value) for a, b in pieces(texts, 1 << 20)])
+        scores = mixed_scores(texts, symbols, in_order(replies.filter(pc.greater_equal(replies["class"], classes))), classes)
         return pa.table([*(rows[f] for f in fields if f != own), pa.array(tokens), pa.array(known), pa.array(logs), pa.array(scores)],
                         [*(f for f in fields if f != own), "n_tokens", "n_known", "base_score", "score"])
 
     kept = [(f, x) for f, x in zip(fields, docs.schema) if f != own]
     schema = "".join(f"{f} {x.dataType.simpleString()}, " for f, x in kept)
-    scored = (blocks.groupBy("block").cogroup(found.groupBy("block"))
+    scored = (blocks.groupBy("block").cogroup(replied.groupBy("block"))
               .applyInArrow(assemble, f"{schema}n_tokens bigint, n_known bigint, base_score double, score double"))
     return scored.select(*(F.col(f).alias(x.name) for f, x in kept), "n_tokens", "n_known",
                          F.lit(train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
