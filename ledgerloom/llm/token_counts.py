@@ -3,7 +3,7 @@
 A word starts as its characters. The adjacent pair whose joined piece ranks first is merged until no
 pair forms a piece: a heap holds the pairs, a linked list the symbols. The count is what is left, a
 character that the vocabulary lacks counting as its bytes. Words are counted one by one, as no piece
-goes on past the white space after a word.
+goes on past the white space after a word; a worker remembers the counts of words it has met.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 #: What stands for a blank in pieces.
 BLANK = "▁"
 #: Words remembered by a worker, and the longest of them, which bound its memory.
-KNOWN_WORDS = 1 << 17
+KNOWN_WORDS = 1 << 19
 KNOWN_CHARS = 40
 #: Tokens that fit into the context of the model to be trained.
 CONTEXT_TOKENS = 4096
@@ -42,7 +42,7 @@ def symbols_left(word: str, ranks: dict[str, float]) -> int:
     # The symbol that starts at k ends at ends[k], where the next one starts; 0 marks a merged one.
     ends = list(range(1, size + 1))
     before = list(range(-1, size))
-    pairs = [(ranks[word[k:k + 2]], k, k + 2) for k in range(size - 1) if word[k:k + 2] in ranks]
+    pairs = [(rank, k, k + 2) for k in range(size - 1) if (rank := ranks.get(word[k:k + 2])) is not None]
     heapify(pairs)
     merges = 0
     while pairs:
@@ -59,13 +59,21 @@ def symbols_left(word: str, ranks: dict[str, float]) -> int:
     return size - merges + spelt
 
 
+def word_pattern(ranks: dict[str, float]) -> str:
+    """What texts can be cut into without cutting a piece: words, and ASCII characters that join no others."""
+    longer = [piece for piece in ranks if len(piece) > 1]
+    if any(BLANK in piece.lstrip(BLANK) for piece in longer):
+        return ".+"
+    alone = re.escape("".join(map(chr, range(128))).translate(dict.fromkeys(map(ord, set("".join(longer))))))
+    return f"{BLANK}*[^{BLANK}{alone}]+|{BLANK}+|[{alone}]+" if alone else f"{BLANK}*[^{BLANK}]+|{BLANK}+"
+
+
 @functools.lru_cache(1)
 def counter(model: Broadcast) -> Callable[[str | None], int]:
     """Counts the tokens of a text; kept for the worker's next tasks."""
     pieces = sentencepiece.SentencePieceProcessor(model_proto=model.value)
     ranks = read_pieces(pieces)
-    inner = any(BLANK in piece.lstrip(BLANK) for piece in ranks)
-    words = re.compile("(?s).+" if inner else f"{BLANK}*[^{BLANK}]+|{BLANK}+")
+    words = re.compile(word_pattern(ranks), re.DOTALL)
 
     @functools.lru_cache(KNOWN_WORDS)
     def known(word: str) -> int:
