@@ -21,12 +21,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.arrays import flat, pieces
+from ledgerloom.llm.byte_bpe import PATTERN
 from ledgerloom.session import stored
 
 PIECE_BYTES = 1 << 19
@@ -35,6 +37,8 @@ BLOCK_BYTES = 6 << 20
 PART_CHARS = 1 << 19
 #: A blank between other characters: tokens of both sides end before it.
 BETWEEN = re.compile(r"(?<=\S) (?=\S)")
+#: White space that is too long for the quicker of two equal encoders.
+LONG_SPACE = re.compile(r"\s{2000}")
 ALIGNMENT = ("struct<n_a: bigint, n_b: bigint, n_groups: bigint, n_links: bigint, groups: string, "
              "pairs: array<bigint>, times: array<int>, block: bigint>")
 
@@ -80,11 +84,21 @@ def sides(files: Broadcast) -> tuple[Side, Side]:
     a.no_padding()
     a.no_truncation()
     table = byte_characters()
-    a_tokens = [bytes(table[c] for c in a.id_to_token(k)) for k in range(a.get_vocab_size())]
+    ranks = {bytes(table[c] for c in token): k for token, k in a.get_vocab(with_added_tokens=False).items()}
+    quick = tiktoken.Encoding("byte level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    a_tokens = [b""] * a.get_vocab_size()
+    for token, k in ranks.items():
+        a_tokens[k] = token
+
+    def encode_a(text: str) -> list[int]:
+        if LONG_SPACE.search(text):
+            return a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        return quick.encode_ordinary(" " + text)
+
     b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
     b_tokens = [bytes([int(b.id_to_piece(k)[3:5], 16)]) if b.is_byte(k) else b.id_to_piece(k).replace("▁", " ").encode()
                 for k in range(b.vocab_size())]
-    return (Side(lambda text: a.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids, a_tokens),
+    return (Side(encode_a, a_tokens),
             Side(lambda text: b.encode(text, num_threads=1), b_tokens))
 
 
@@ -156,7 +170,8 @@ def align(docs: DataFrame, byte_level_path: str, piece_model_path: str, text: st
     * ``pairs``, ``times``: distinct overlapping pairs, ``a * 2**32 + b``, and how often each occurs;
     * ``block``: number of the document's block, for ``with_pair_counts``.
 
-    Special strings inside texts are plain text. NULL and empty texts have no tokens, nor have texts
+    The byte-level vocabulary must number its tokens in the order of their merges and split texts by
+    ``byte_bpe.PATTERN``. Special strings inside texts are plain text. NULL and empty texts have no tokens, nor have texts
     that one of the sides doesn't spell back byte by byte. All rows and other columns stay as they are.
     """
     with open(byte_level_path, encoding="utf-8") as a_file, open(piece_model_path, "rb") as b_file:

@@ -58,7 +58,7 @@ def brute_force(texts, files):
 
 def test_alignment_equals_comparing_all_tokens(documents, files, monkeypatch):
     rng = random.Random(5)
-    texts = ["", None, " ", "▁", "a▁b", "  two  blanks ", *("".join(rng.choices(PARTS, k=rng.randrange(1, 14))) for _ in range(400)), "the"]
+    texts = ["", None, " ", "▁", "a▁b", "  two  blanks ", "a" + " " * 3000 + "\n" * 2000 + "b", *("".join(rng.choices(PARTS, k=rng.randrange(1, 14))) for _ in range(400)), "the"]
     expected = brute_force([*texts, "the"], files)
     docs = documents([*enumerate(texts), (None, "the")]).withColumnRenamed("lang", "pairs").withColumnRenamed("source", "block")
     found = with_pair_counts(align(docs.repartition(3), *files, name="tokens"), "tokens", "seen").collect()
