@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.text import is_blank
+
 # Arabic time-of-day marks used by store APIs: U+0645 (meem) is PM, U+0635 (sad) is AM.
 ARABIC_PM = "م"
 ARABIC_AM = "ص"
@@ -71,7 +73,7 @@ def parse_wall_clock(raw: Column) -> Column:
 
 def wall_clock_ok(raw: Column, parsed: Column) -> Column:
     """True when the value was blank or parsed."""
-    return F.when(raw.isNull() | (F.trim(raw) == ""), F.lit(True)).otherwise(parsed.isNotNull())
+    return is_blank(raw) | parsed.isNotNull()
 
 
 def period_year(period: Column) -> Column:

@@ -21,9 +21,10 @@ from ledgerloom.sources.landed import detail_items, page_metadata, parsed, text_
 EMPTY_STREAK_STOP = 3       # the third empty or unparsable page in a row ends the run
 UPDATE_STREAK_STOP = 3      # the third page in a row with only known orders ends the run ...
 UPDATE_STOP_PROGRESS = 0.9  # ... once this share of the known total pages has been walked
+BLIND_STREAK_STOP = 20      # where the total is unknown: this many such pages in a row, beyond page 20
 PAGE_CAP = 200              # no run walks past this page
 # Reasons, in the order the rules are tried on one page.
-REASONS = ("repeat", "empty", "update_only", "total", "cap")
+REASONS = ("repeat", "empty", "update_only", "cap")
 
 
 def distinct_list_pages(pages: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def known_order_keys(orders: DataFrame, only: DataFrame | None = None) -> DataFr
     order_id, store_id), just the keys among those: the order table is semi-joined to the
     keys the pages bring before it is made distinct, so it is scanned but not shuffled."""
     keys = (orders.select(strip_ws(F.col("order_id")).alias("k_order"), strip_ws(F.col("store_id")).alias("k_store"))
-            .where(F.col("k_order").isNotNull() & F.col("k_store").isNotNull()))
+            .where((F.col("k_order") != "") & (F.col("k_store") != "")))
     if only is not None:
         wanted = only.select(F.col("order_id").alias("w_order"), F.col("store_id").alias("w_store"))
         keys = keys.join(wanted, (keys["k_order"] == wanted["w_order"]) & (keys["k_store"] == wanted["w_store"]),
@@ -53,8 +54,8 @@ def known_order_keys(orders: DataFrame, only: DataFrame | None = None) -> DataFr
 
 
 def page_facts(pages: DataFrame, orders: DataFrame, distinct: bool = False) -> DataFrame:
-    """Per distinct list page: parse state, item count, sorted id set, whether every item is
-    a known order, and the run's known total pages as discovered up to that page.
+    """Per distinct list page: parse state, item count, a digest of the id set (NULL without
+    ids), whether every item is a known order, and the run's known total pages as discovered up to that page.
     ``distinct``: ``pages`` already hold one materialized copy per page (as from
     :func:`distinct_list_pages` behind a checkpoint), so they are used as they are."""
     once = pages if distinct else cut_lineage(distinct_list_pages(pages))
@@ -72,7 +73,7 @@ def page_facts(pages: DataFrame, orders: DataFrame, distinct: bool = False) -> D
              .join(flagged, ["source", "run_id", "page"], "left")
              .select("source", "run_id", "page", "fetched_at", "parsable", "total_pages",
                      F.coalesce("n_items", F.lit(0)).alias("n_items"),
-                     F.coalesce("ids", F.array().cast("array<string>")).alias("ids"),
+                     F.when(F.size("ids") > 0, F.sha2(F.to_json("ids"), 256)).alias("ids"),
                      F.coalesce("all_known", F.lit(False)).alias("all_known")))
     walk = Window.partitionBy("source", "run_id").orderBy("page")
     upto = walk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -107,11 +108,12 @@ def page_walk(pages: DataFrame, orders: DataFrame, distinct: bool = False) -> Da
              .withColumn("update_streak",
                          F.when(F.col("is_update_only"), F.row_number().over(in_update)).otherwise(0)))
     total = F.col("known_total")
-    reason = (F.when((F.size("ids") > 0) & (F.col("ids") == F.col("prev_ids")), F.lit("repeat"))
+    reason = (F.when(F.col("ids") == F.col("prev_ids"), F.lit("repeat"))
               .when(F.col("empty_streak") >= EMPTY_STREAK_STOP, F.lit("empty"))
               .when((F.col("update_streak") >= UPDATE_STREAK_STOP) & total.isNotNull()
                     & (F.col("page") / total >= UPDATE_STOP_PROGRESS), F.lit("update_only"))
-              .when(total.isNotNull() & (F.col("page") >= total), F.lit("total"))
+              .when((F.col("update_streak") >= BLIND_STREAK_STOP) & total.isNull()
+                    & (F.col("page") > BLIND_STREAK_STOP), F.lit("update_only"))
               .when(F.col("page") >= PAGE_CAP, F.lit("cap")))
     return facts.withColumn("stop_reason", reason)
 
@@ -151,35 +153,43 @@ def walked_pages(pages: DataFrame, orders: DataFrame) -> DataFrame:
 def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
     """One log row per list run: created, updated, skipped and failed counts and a status.
 
-    A key is new when neither the order table nor any earlier run (by run_id) nor an
-    earlier item of the same run has it; later items of a key count as updates. Items
-    with a blank id are skipped; pages with a NULL or unparsable body are errors.
+    Runs apply in (run_id, source) order, page by page up to the cutoff. A key is known once the order
+    table or an earlier page has it, and its items are updates. Of the items that share a new key on
+    one page, one is created and the others are skipped, as are items with a blank id. Pages with a
+    NULL or unparsable body are errors.
     """
     # The distinct pages are materialized once; the cutoff (one row per run) is
     # materialized too, so the walk is not recomputed for each count below.
     once = cut_lineage(distinct_list_pages(pages))
     walked = _within_cutoff(once, cut_lineage(page_cutoff(once, orders, distinct=True)))
     items = mapped_orders(walked)
-    blank_id = F.col("order_id").isNull() | (F.col("order_id") == "")
-    keyed = items.where(~blank_id & ~F.col("blank_key"))
-    known = known_order_keys(orders, only=keyed.select("order_id", "store_id")).withColumn("stored", F.lit(True))
-    first_run = (keyed.groupBy("order_id", "store_id").agg(F.min(F.struct("run_id", "source")).alias("first_run"))
-                 .join(known, (F.col("order_id") == F.col("k_order")) & (F.col("store_id") == F.col("k_store")),
-                       "left"))
-    created = (first_run.where(F.col("stored").isNull())
-               .groupBy("first_run.run_id", "first_run.source").agg(F.count(F.lit(1)).alias("created_keys")))
-    per_run = (items.groupBy("source", "run_id")
-               .agg(F.sum(F.when(blank_id, 1).otherwise(0)).alias("skipped"),
-                    F.sum(F.when(~blank_id & F.col("blank_key"), 1).otherwise(0)).alias("loose"),
-                    F.sum(F.when(~blank_id & ~F.col("blank_key"), 1).otherwise(0)).alias("keyed_items")))
-    runs = (walked.groupBy("source", "run_id")
-            .agg(F.max("fetched_at").alias("sync_datetime"),
-                 F.sum(F.when(F.col("doc").isNull(), 1).otherwise(0)).alias("errors")))
-    out = (runs.join(per_run, ["source", "run_id"], "left").join(created, ["source", "run_id"], "left")
+    keyed = items.where(~is_blank(F.col("order_id")) & ~is_blank(F.col("store_id")))
+    per_page = keyed.groupBy("order_id", "store_id", "source", "run_id", "page").agg(F.count(F.lit(1)).alias("n"))
+    known = known_order_keys(orders, only=per_page.select("order_id", "store_id"))
+    place = F.struct("run_id", "source", "page")
+    first = (per_page.groupBy("order_id", "store_id").agg(F.min(place).alias("first_page"))
+             .join(known, (F.col("order_id") == F.col("k_order")) & (F.col("store_id") == F.col("k_store")), "left")
+             .where(F.col("k_order").isNull()).select("order_id", "store_id", "first_page"))
+    new = F.col("first_page").isNotNull() & (F.col("first_page") == place)
+    counts = (per_page.join(first, ["order_id", "store_id"], "left").groupBy("source", "run_id")
+              .agg(F.sum(F.when(new, 1).otherwise(0)).alias("new_keys"),
+                   F.sum(F.when(new, F.col("n") - 1).otherwise(0)).alias("repeats"),
+                   F.sum(F.when(new, 0).otherwise(F.col("n"))).alias("updated")))
+    blank_id = is_blank(F.col("order_id"))
+    loose = (items.where(blank_id | is_blank(F.col("store_id"))).groupBy("source", "run_id")
+             .agg(F.sum(F.when(blank_id, 1).otherwise(0)).alias("nameless"),
+                  F.sum(F.when(blank_id, 0).otherwise(1)).alias("storeless")))
+    errors = walked.groupBy("source", "run_id").agg(F.sum(F.when(F.col("doc").isNull(), 1).otherwise(0)).alias("errors"))
+    runs = pages.where(F.col("kind") == "list").groupBy("source", "run_id").agg(F.max("fetched_at").alias("sync_datetime"))
+
+    def total(*names: str) -> F.Column:
+        return sum((F.coalesce(name, F.lit(0)) for name in names[1:]), F.coalesce(names[0], F.lit(0)))
+
+    out = (runs.join(counts, ["source", "run_id"], "left").join(loose, ["source", "run_id"], "left")
+           .join(errors, ["source", "run_id"], "left")
            .select(F.col("source").alias("source_name"), "run_id", "sync_datetime",
-                   (F.coalesce("created_keys", F.lit(0)) + F.coalesce("loose", F.lit(0))).alias("created"),
-                   (F.coalesce("keyed_items", F.lit(0)) - F.coalesce("created_keys", F.lit(0))).alias("updated"),
-                   F.coalesce("skipped", F.lit(0)).alias("skipped"), "errors"))
+                   total("new_keys", "storeless").alias("created"), total("updated").alias("updated"),
+                   total("repeats", "nameless").alias("skipped"), total("errors").alias("errors")))
     status = F.when((F.col("errors") > 0) & (F.col("created") + F.col("updated") == 0), F.lit("error")) \
         .otherwise(F.lit("ok"))
     return out.select("source_name", "run_id", "sync_datetime",

@@ -138,12 +138,32 @@ def sheet_product_sync(spark: SparkSession, root: str, out: str | None = None) -
     t = Tables(spark, root)
     target = out or work_dir(spark, "sheet_product_sync")
     staged = write_and_read(sheets.product_rows(t["sheet_upload"]), f"{target}/sheet_product_row.parquet")
-    result, blank = sheets.sheet_product_sync_rows(staged, t["shop_product"])
+    rows, blank = sheets.split_blank_keys(staged)
     blank.write.mode("overwrite").parquet(f"{target}/sheet_product_rejected.parquet")
-    written = write_and_read(result, f"{target}/sheet_product_upsert.parquet")
-    sheets.apply_products(t["shop_product"], written).write.mode("overwrite").parquet(
-        f"{target}/shop_product.parquet")
-    return written.drop("supplied")
+    latest = sheets.with_action(sheets.latest_values(rows, ["product_id"]), t["shop_product"])
+    sheets.apply_products(t["shop_product"], latest).write.mode("overwrite").parquet(f"{target}/shop_product.parquet")
+    return write_and_read(sheets.sheet_product_sync(rows, t["shop_product"]), f"{target}/sheet_product_upsert.parquet")
+
+
+def mapped_sheet_sync(spark: SparkSession, root: str, out: str | None = None,
+                      fields: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Load every uploaded sheet into its target by a configured header mapping.
+
+    Writes the rows set aside for a blank product id, the merged product table and the merged
+    table of the other target (``pos_product``) under ``out``; returns one row per target and product id.
+    """
+    t = Tables(spark, root)
+    target = out or work_dir(spark, "mapped_sheet_sync")
+    staged = write_and_read(sheets.mapped_sheet_rows(t["sheet_upload"], fields or sheets.SHEET_MAPPING),
+                            f"{target}/mapped_sheet_row.parquet")
+    rows, blank = sheets.split_blank_keys(staged)
+    blank.write.mode("overwrite").parquet(f"{target}/mapped_sheet_rejected.parquet")
+    merged = write_and_read(sheets.mapped_sheet_sync(rows, t["shop_product"]), f"{target}/mapped_sheet_upsert.parquet")
+    products = merged.where(F.col("target_model") == "product")
+    sheets.apply_products(t["shop_product"], products).write.mode("overwrite").parquet(f"{target}/shop_product.parquet")
+    merged.where(F.col("target_model") == "pos").select(*sheets.PRODUCT_COLUMNS).write.mode("overwrite").parquet(
+        f"{target}/pos_product.parquet")
+    return merged.drop("supplied")
 
 
 def resolve_lookup_names(spark: SparkSession, root: str) -> DataFrame:

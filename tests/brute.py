@@ -264,8 +264,8 @@ def page_cutoff(root):
             if update >= 3 and total is not None and p["page"] / total >= 0.9:
                 result = (p["page"], "update_only")
                 break
-            if total is not None and p["page"] >= total:
-                result = (p["page"], "total")
+            if update >= 20 and total is None and p["page"] > 20:
+                result = (p["page"], "update_only")
                 break
             if p["page"] >= 200:
                 result = (p["page"], "cap")
@@ -301,22 +301,22 @@ def page_metadata_once(runs):
 # ---- sheets --------------------------------------------------------------------------
 
 def staged_rows(root):
-    """Row-by-row CSV staging with Python's csv reader, one physical line at a time."""
+    return staged(table(root, "sheet_upload"))
+
+
+def staged(uploads):
+    """Row-by-row CSV staging with Python's csv reader, which also says where a row starts."""
     rows = []
-    for up in table(root, "sheet_upload"):
-        text = up["csv_text"]
-        if text.startswith("﻿"):
-            text = text[1:]
-        lines = re.split(r"\r?\n", text)
-        header = [re.sub(r"^\s+|\s+$", "", h) for h in next(csv.reader([lines[0]]))] if lines[0] != "" else [""]
-        for idx, line in enumerate(lines[1:], start=2):
-            if re.sub(r"^\s+|\s+$", "", line) == "":
-                continue
-            cells = next(csv.reader([line]))
-            mapping = {}
-            for j, h in enumerate(header):
-                mapping[h] = cells[j] if j < len(cells) else ""
-            rows.append((up["id"], up["source_id"], idx, mapping, len(cells)))
+    for up in uploads:
+        reader = csv.reader(line + "\n" for line in up["csv_text"].removeprefix("\ufeff").split("\n"))
+        header, start = None, 1
+        for cells in reader:
+            if header is None:
+                header = [_strip(h) for h in cells] or [""]
+            elif len(cells) > 1 or _strip("".join(cells)) != "":
+                mapping = {h: cells[j] if j < len(cells) else "" for j, h in enumerate(header)}
+                rows.append((up["id"], up["source_id"], start, mapping, len(cells)))
+            start = reader.line_num + 1
     return rows
 
 
@@ -335,16 +335,22 @@ def sync_run_summary(root):
     for (source, run_id, page), (_, p) in chosen.items():
         if page <= cut[(source, run_id)]:
             runs.setdefault((source, run_id), []).append(p)
+    latest = {}
+    for p in table(root, "landed_page"):
+        if p["kind"] == "list":
+            run = (p["source"], p["run_id"])
+            latest[run] = max(latest.get(run, p["fetched_at"]), p["fetched_at"])
     out = []
-    for (source, run_id), pages in sorted(runs.items(), key=lambda kv: kv[0][1]):
+    for (source, run_id), pages in sorted(runs.items(), key=lambda kv: (kv[0][1], kv[0][0])):
         created = updated = skipped = errors = 0
         for p in sorted(pages, key=lambda p: p["page"]):
             doc = parse(p["body"])
             if doc is None:
                 errors += 1
+            new = set()
             for item in [i for i in (items_of(doc, ("data", "items", "result")) or []) if isinstance(i, dict)]:
                 order_id, store_id = _strip(as_text(item.get("id"))), _strip(as_text(item.get("storeId")))
-                if _blank(order_id):
+                if _blank(order_id) or (order_id, store_id) in new:
                     skipped += 1
                 elif _blank(store_id):
                     created += 1
@@ -352,7 +358,8 @@ def sync_run_summary(root):
                     updated += 1
                 else:
                     created += 1
-                    known.add((order_id, store_id))
+                    new.add((order_id, store_id))
+            known |= new
         status = "error" if errors > 0 and created + updated == 0 else "ok"
-        out.append((source, run_id, max(p["fetched_at"] for p in pages), created, updated, skipped, errors, status))
+        out.append((source, run_id, latest[(source, run_id)], created, updated, skipped, errors, status))
     return out
