@@ -55,7 +55,7 @@ def data_audit(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> Da
 
 def audit_crosstab(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Audit issue counts by type and priority."""
-    return audit.audit_crosstab(audit.data_audit(Tables(spark, root), as_of))
+    return audit.audit_crosstab(audit.audit_rows(Tables(spark, root), as_of))
 
 
 def audit_filter(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
