@@ -123,6 +123,12 @@ def for_period(tables: Tables, period: str | None) -> Tables:
     return tables.with_frames(shop_order=orders, period_target=targets)
 
 
+def since(tables: Tables, month: str) -> Tables:
+    """Tables whose orders were created in ``month`` (``YYYYMM``) or later."""
+    start = dt.datetime(int(month[:4]), int(month[4:]), 1)
+    return tables.with_frames(shop_order=tables["shop_order"].where(F.col("order_created_at") >= ts_literal(start)))
+
+
 def _only(report: DataFrame, period: str | None) -> DataFrame:
     return report if period is None else report.where(F.col("report_period") == period)
 

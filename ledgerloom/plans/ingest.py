@@ -260,9 +260,9 @@ def incremental_api_ingest(spark: SparkSession, root: str, out: str | None = Non
                            pages_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Ingest landed list pages as a stream, resuming from the checkpoint under ``out``.
 
-    Each micro-batch commits a keyed delta; after the stream has caught up, the deltas are
-    compacted, the merged order table is written and the merged rows are returned. Run it
-    again with the same ``out`` to pick up newly landed files only.
+    Each micro-batch commits a keyed delta; after the stream has caught up, the merged order
+    table is written and the merged rows are returned. Run it again with the same ``out`` to
+    pick up newly landed files only, and :func:`compact_order_state` when deltas pile up.
     """
     from ledgerloom.streaming import orders
 
@@ -270,8 +270,6 @@ def incremental_api_ingest(spark: SparkSession, root: str, out: str | None = Non
     target = out or work_dir(spark, "incremental_api_ingest")
     source = pages_path or t.path("landed_page")
     orders.run_ingest(spark, source, f"{target}/order_state", f"{target}/checkpoint", max_files_per_trigger)
-    state = orders.OrderState(spark, f"{target}/order_state")
-    state.compact()
     rows = write_and_read(orders.order_rows(spark, f"{target}/order_state", t["shop_order"]),
                           f"{target}/order_merge.parquet")
     api.apply_to_table(t["shop_order"], rows, api.ORDER_COLUMNS).write.mode("overwrite").parquet(
@@ -279,6 +277,13 @@ def incremental_api_ingest(spark: SparkSession, root: str, out: str | None = Non
     return rows.select(*ORDER_SYNC_COLUMNS)
 
 
+def compact_order_state(spark: SparkSession, out: str) -> None:
+    """Fold the deltas that :func:`incremental_api_ingest` has written under ``out`` into one."""
+    from ledgerloom.streaming import orders
+
+    orders.OrderState(spark, f"{out}/order_state").compact()
+
+
 def fetch_api_pages(spark: SparkSession, list_plans: DataFrame, detail_parents: DataFrame,
                     out: str | None = None, parallelism: int | None = None, fetch=None) -> DataFrame:
     """Fetch list pages and detail bodies and land them.

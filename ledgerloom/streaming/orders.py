@@ -10,7 +10,7 @@ State per order key (order_id, store_id): for every field a ``struct(landing, va
 holding the latest landed non-NULL value, plus the first landing. Merging is ``max`` of
 the structs, which is associative and commutative: a batch writes only its own delta
 (cost grows with the batch, not with the state), deltas merge in any order, and
-:func:`compact` folds them into one version when they pile up. Items with a blank key
+``compact`` folds them into one version when they pile up. Items with a blank key
 part are kept one row per landed item.
 """
 
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import strip_ws
 from ledgerloom.sources import api
+from ledgerloom.streaming.log import DeltaLog, run_to_end
 
 FIELDS = api.ORDER_FIELDS
 KEY = ["order_id", "store_id"]
@@ -46,100 +47,26 @@ def batch_state(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed, loose
 
 
-class OrderState:
-    """Committed deltas under ``root``: ``keyed/v=<n>``, ``loose/v=<n>`` and the ``commits`` log."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _path(self, part: str, version: int) -> str:
-        return f"{self.root}/{part}/v={version}"
-
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/commits")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
-
-    def live(self) -> tuple[int | None, list[int]]:
-        """(newest compacted version, committed delta versions after it). One log row per
-        micro-batch, so this is a short list."""
-        log = self._log()
-        if log is None:
-            return None, []
-        base = log.agg(F.max(F.when(F.col("compacted"), F.col("version")))).first()[0]
-        deltas = log.where(~F.col("compacted"))
-        if base is not None:
-            deltas = deltas.where(F.col("version") > base)
-        return base, sorted({r["version"] for r in deltas.select("version").collect()})
-
-    def _commit(self, version: int, compacted: bool) -> None:
-        self.spark.createDataFrame([(version, compacted)], "version bigint, compacted boolean").write.mode(
-            "append").parquet(f"{self.root}/commits")
+class OrderState(DeltaLog):
+    """The keyed orders and loose items of all committed batches."""
+
+    merges = {"keyed": merge_keyed, "loose": lambda rows: rows}
 
     def write_delta(self, pages: DataFrame, batch_id: int) -> None:
-        keyed, loose = batch_state(pages)
-        keyed.write.mode("overwrite").parquet(self._path("keyed", batch_id))
-        loose.write.mode("overwrite").parquet(self._path("loose", batch_id))
-        self._commit(batch_id, False)
+        keyed, loose = batch_state(pages.where(F.col("kind") == "list"))
+        self.write_part("keyed", batch_id, keyed)
+        self.write_part("loose", batch_id, loose)
+        self.commit(batch_id)
 
     def read(self) -> tuple[DataFrame | None, DataFrame | None]:
-        base, deltas = self.live()
-        keyed_paths = [self._path("keyed", v) for v in deltas]
-        loose_paths = [self._path("loose", v) for v in deltas]
-        if base is not None:
-            keyed_paths.append(self._path("keyed_compact", base))
-            loose_paths.append(self._path("loose_compact", base))
-        if not keyed_paths:
-            return None, None
-        keyed = self.spark.read.parquet(*keyed_paths)
-        loose = self.spark.read.parquet(*loose_paths)
-        return merge_keyed(keyed), loose
-
-    def compact(self) -> None:
-        """Fold the live state into one compacted version, named after the newest delta.
-
-        Compactions go to their own folders, so a failed compaction leaves the deltas it
-        read untouched and the commit log still describes a whole state.
-        """
-        base, deltas = self.live()
-        if not deltas:
-            return
-        keyed, loose = self.read()
-        version = deltas[-1]
-        keyed.write.mode("overwrite").parquet(self._path("keyed_compact", version))
-        loose.write.mode("overwrite").parquet(self._path("loose_compact", version))
-        self._commit(version, True)
-
-
-def stream_path(spark: SparkSession, path: str) -> str:
-    """A path the file stream source accepts: folders as they are; a single file as a glob
-    naming just that file in its folder (the source watches folders, not files)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.getFileStatus(hadoop_path).isFile():
-        return path
-    return f"{hadoop_path.getParent().toString()}/{{{hadoop_path.getName()}}}"
+        keyed = self.read_part("keyed")
+        return (None, None) if keyed is None else (merge_keyed(keyed), self.read_part("loose"))
 
 
 def run_ingest(spark: SparkSession, pages_path: str, state_root: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
-    """Stream every landed file under ``pages_path`` not yet processed into the order state,
-    then stop (``availableNow``). Rerunning with the same checkpoint resumes."""
-    schema = spark.read.parquet(pages_path).schema
-    reader = spark.readStream.schema(schema)
-    pages_path = stream_path(spark, pages_path)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(pages_path).where(F.col("kind") == "list")
-    state = OrderState(spark, state_root)
-    query = (stream.writeStream.foreachBatch(lambda df, batch_id: state.write_delta(df, batch_id))
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    """Streams every landed file under ``pages_path`` not yet processed into the order state."""
+    run_to_end(spark, pages_path, OrderState(spark, state_root).write_delta, checkpoint, max_files_per_trigger)
 
 
 def order_rows(spark: SparkSession, state_root: str, orders: DataFrame) -> DataFrame:
