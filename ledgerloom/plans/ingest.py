@@ -341,3 +341,17 @@ def reconcile_orders(spark: SparkSession, root: str) -> DataFrame:
     """Landed orders against stored ones: missing orders, changed statuses, totals that disagree."""
     t = Tables(spark, root)
     return reconcile.reconcile_orders(t["landed_page"], t["shop_order"], t["order_detail"])
+
+
+def sync_income_impact(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What applying the landed order pages would change in each project's monthly income.
+
+    No stored table changes. The pages with a NULL or unparsable body are skipped; their number is
+    written under ``out`` as ``skipped_page``.
+    """
+    t = Tables(spark, root)
+    target = out or work_dir(spark, "sync_income_impact")
+    pages = parse_once(t["landed_page"].where(F.col("kind") == "list"), target)
+    pages.agg(F.count_if(F.col("doc").isNull()).alias("skipped")).write.mode("overwrite").parquet(f"{target}/skipped_page.parquet")
+    created = api.upsert_embedded_lines(pages, t["order_detail"]).where(F.col("action") == "created")
+    return reconcile.sync_income_impact(t, pages, created)

@@ -11,28 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import is_blank, nonblank
+from ledgerloom.functions.text import nonblank
+from ledgerloom.operators.versions import VERSION_KEY, version_key
 from ledgerloom.streaming.log import DeltaLog, run_to_end
 
-#: ``own_id`` tells apart orders without a whole key, which have no other versions.
-KEY = ["order_key", "store_key", "own_id"]
+KEY = VERSION_KEY
 MEASURES = ["orders", "paid_orders", "paid_total"]
 PLACE = ["store_id", "day"]
 
 
 def versions(orders: DataFrame) -> DataFrame:
     """The newest version of each order among these rows: its key, ``id`` and ``given``, what it gives to the income."""
-    loose = is_blank(F.col("order_id")) | is_blank(F.col("store_id"))
     paid = F.coalesce(F.col("payment_status") == "paid", F.lit(False))
     # Decimals, so that what is taken back leaves nothing behind.
     total = F.when(paid, F.coalesce(F.col("order_total").try_cast("decimal(28,6)"), F.lit(0))).otherwise(F.lit(0))
     given = F.struct(nonblank(F.col("store_id")).alias("store_id"), F.col("order_created_at").cast("date").alias("day"),
                      F.lit(1).cast("bigint").alias("orders"), paid.cast("bigint").alias("paid_orders"),
                      total.cast("decimal(38,6)").alias("paid_total"))
-    keyed = orders.select(F.when(~loose, nonblank(F.col("order_id"))).alias("order_key"),
-                          F.when(~loose, nonblank(F.col("store_id"))).alias("store_key"),
-                          F.when(loose, F.col("id")).alias("own_id"), "id", given.alias("given"))
-    return newest(keyed)
+    return newest(orders.select(*version_key(), "id", given.alias("given")))
 
 
 def newest(rows: DataFrame) -> DataFrame:
