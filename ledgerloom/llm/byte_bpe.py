@@ -168,6 +168,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", name: s
         return replies, [len(known)]
 
     def assemble(table: pa.Table, replies: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # of the block before
         texts = table[own].combine_chunks()
         starts, ends, words, firsts = words_of(texts)
         hashes, places, word = np.unique(words, return_index=True, return_inverse=True)
@@ -196,6 +197,7 @@ def decoded(ids: str, ranks: dict[bytes, int]):
 
     @F.arrow_udf("binary")
     def decode(lists: pa.Array) -> pa.Array:
+        pa.default_memory_pool().release_unused()  # of the batch before
         known = pa.array(tokens, pa.large_binary())
         found = [pa.array([], pa.binary())]
         for row in range(0, len(lists), DECODED_ROWS):
@@ -215,6 +217,12 @@ def ids_sha256(lists: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in lists], pa.string())
 
 
+@F.arrow_udf(StringType())
+def bytes_sha256(values: pa.Array) -> pa.Array:
+    """Hex digest of each value. Unlike Spark's own, it takes the bytes in the worker that made them."""
+    return pa.array([hashlib.sha256(x.as_buffer()).hexdigest() for x in values], pa.string())
+
+
 def documents_token_ids(spark, folder: str, ranks_path: str | None = None) -> DataFrame:
     """Token counts of the whole table ``documents``, with digests of the ids and of the decoded text.
 
@@ -223,4 +231,4 @@ def documents_token_ids(spark, folder: str, ranks_path: str | None = None) -> Da
     ranks = load_ranks(ranks_path or default_ranks_path())
     found = encode(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text"), ranks)
     return found.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), ids_sha256("ids").alias("ids_sha256"),
-                        F.sha2(decoded("ids", ranks), 256).alias("decoded_sha256"))
+                        bytes_sha256(decoded("ids", ranks)).alias("decoded_sha256"))
