@@ -34,6 +34,7 @@ FREQUENT_PAIRS = ("(?i)(?=th|he|in|er|an|re|on|at|en|nd|ti|es|or|te|of|ed|is|it|
                   "|ve|co|me|de|hi|ri|ro|ic|ne|ea|ra|ce|li|ch|ll|be|ma|si|om|ur|ca|el|ta|la|ns|di|ec|et|un|tr)")
 KINDS = tuple(PATTERNS)
 MASK = "[SECRET]"
+SPANS = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
 def matches(text: Column, kind: str) -> Column:
@@ -41,17 +42,18 @@ def matches(text: Column, kind: str) -> Column:
     pattern, group = PATTERNS[kind]
     whole, value = (F.regexp_extract_all(text, F.lit(pattern), F.lit(g)) for g in (0, group))
     between = F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")
+    empty = F.array().cast(SPANS)
     start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
 
-    def step(done: Column, place: Column) -> Column:
-        begin = done["at"] + F.length(between[place])
-        end = begin + F.length(whole[place])
-        match = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), value[place].alias("value"))
+    def step(done: Column, piece: Column) -> Column:
+        begin = done["at"] + F.length(piece["0"])
+        end = begin + F.length(piece["1"])
+        match = F.struct(begin.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), end.alias("end"), piece["2"].alias("value"))
         return F.struct(end.alias("at"), F.concat(done["found"], F.array(match)).alias("found"))
 
-    found = F.aggregate(F.sequence(F.lit(0), F.size(whole) - 1), start, step, lambda done: done["found"])
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+    # The arrays are folded over as one, so that the pattern runs once a text and not at every step.
+    pieces = F.slice(F.arrays_zip(between, whole, value), F.lit(1), F.size(whole))
+    return F.when(text.rlike(pattern), F.aggregate(pieces, start, step, lambda done: done["found"])).otherwise(empty)
 
 
 def candidate(value: Column) -> Column:
@@ -60,6 +62,24 @@ def candidate(value: Column) -> Column:
     return value.rlike(MIXED) & ~words
 
 
+def apart(runs: Column, base: Column) -> Column:
+    """The runs that overlap no base span, found in one pass over both by start."""
+    none = F.array().cast(SPANS)
+    start = F.struct(F.lit(0).alias("end"), none.alias("last"), none.alias("kept"))
+
+    def step(done: Column, span: Column) -> Column:
+        is_run = span["kind"] == KINDS.index("owned")
+        free = F.when(span["start"] >= done["end"], F.array(span)).otherwise(none)
+        # The last run stands until a base span starts inside it; the next run confirms it.
+        still = F.filter(done["last"], lambda r: r["end"] <= span["start"])
+        return F.struct(F.when(is_run, done["end"]).otherwise(F.greatest(done["end"], span["end"])).alias("end"),
+                        F.when(is_run, free).otherwise(still).alias("last"),
+                        F.when(is_run, F.concat(done["kept"], done["last"])).otherwise(done["kept"]).alias("kept"))
+
+    kept = F.aggregate(F.array_sort(F.concat(base, runs)), start, step, lambda done: F.concat(done["kept"], done["last"]))
+    return F.when(F.size(runs) > 0, kept).otherwise(none)
+
+
 def joined(spans: Column) -> Column:
     """``kind:start:end`` of each span, by start and then kind, parted by commas."""
     names = F.array(*map(F.lit, KINDS))
@@ -81,8 +101,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     found = docs.select(F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
                         F.col(repository).alias("repository"), F.col(owner).alias("owner"), base.alias("base"),
                         F.filter(matches(whole, "owned"), lambda s: candidate(s["value"])).alias("runs"))
-    apart = F.filter("runs", lambda r: ~F.exists("base", lambda s: (s["start"] < r["end"]) & (r["start"] < s["end"])))
-    found = stored(found.withColumn("runs", apart))
+    found = stored(found.withColumn("runs", apart(F.col("runs"), F.col("base"))))
     held = (found.select("row", "repository", "owner", F.explode(F.concat("base", "runs")).alias("span"))
             .withColumn("value", F.sha2("span.value", 256)))
     owners = (held.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
@@ -91,7 +110,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
               .agg(F.collect_list(F.when((F.col("span.kind") == KINDS.index("owned")) & (F.col("owners") <= most_owners), F.col("span"))).alias("owned"),
                    F.count_if(F.col("owners") > most_owners).alias("copied"),
                    F.max("owners").alias("owners"), F.max("repositories").alias("repositories")))
-    spans = F.concat("base", F.coalesce("owned", F.array().cast("array<struct<start:int,kind:int,end:int,value:string>>")))
+    spans = F.concat("base", F.coalesce("owned", F.array().cast(SPANS)))
     counts = [F.coalesce(name, F.lit(0)).alias(name) for name in ("copied", "owners", "repositories")]
     return found.join(judged, "row", "left").select("doc_id", "text_hash", "base", spans.alias("spans"), *counts)
 
