@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import is_blank, strip_ws
-from ledgerloom.session import cut_lineage
+from ledgerloom.session import cut_lineage, stored
 from ledgerloom.sources.api import mapped_orders
 from ledgerloom.sources.landed import detail_items, page_metadata, parsed, text_at
 
@@ -162,9 +162,10 @@ def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
     # materialized too, so the walk is not recomputed for each count below.
     once = cut_lineage(distinct_list_pages(pages))
     walked = _within_cutoff(once, cut_lineage(page_cutoff(once, orders, distinct=True)))
-    items = mapped_orders(walked)
-    keyed = items.where(~is_blank(F.col("order_id")) & ~is_blank(F.col("store_id")))
-    per_page = keyed.groupBy("order_id", "store_id", "source", "run_id", "page").agg(F.count(F.lit(1)).alias("n"))
+    # The items' keys are counted per page once; everything below reads these few rows.
+    items = stored(mapped_orders(walked).groupBy("order_id", "store_id", "source", "run_id", "page")
+                   .agg(F.count(F.lit(1)).alias("n")), "sync_run_summary")
+    per_page = items.where(~is_blank(F.col("order_id")) & ~is_blank(F.col("store_id")))
     known = known_order_keys(orders, only=per_page.select("order_id", "store_id"))
     place = F.struct("run_id", "source", "page")
     first = (per_page.groupBy("order_id", "store_id").agg(F.min(place).alias("first_page"))
@@ -177,8 +178,8 @@ def sync_run_summary(pages: DataFrame, orders: DataFrame) -> DataFrame:
                    F.sum(F.when(new, 0).otherwise(F.col("n"))).alias("updated")))
     blank_id = is_blank(F.col("order_id"))
     loose = (items.where(blank_id | is_blank(F.col("store_id"))).groupBy("source", "run_id")
-             .agg(F.sum(F.when(blank_id, 1).otherwise(0)).alias("nameless"),
-                  F.sum(F.when(blank_id, 0).otherwise(1)).alias("storeless")))
+             .agg(F.sum(F.when(blank_id, F.col("n")).otherwise(0)).alias("nameless"),
+                  F.sum(F.when(blank_id, 0).otherwise(F.col("n"))).alias("storeless")))
     errors = walked.groupBy("source", "run_id").agg(F.sum(F.when(F.col("doc").isNull(), 1).otherwise(0)).alias("errors"))
     runs = pages.where(F.col("kind") == "list").groupBy("source", "run_id").agg(F.max("fetched_at").alias("sync_datetime"))
 
