@@ -3,9 +3,9 @@
 Texts are read as symbols of five bits: the 30 most frequent bytes of the training texts are one
 symbol each, any other byte an escape and its two halves. Every symbol is predicted bit by bit. One predictor per context length looks up how often a one and
 a zero followed the context in the training texts. Their log odds are added with weights
-that the bit's place in the symbol selects; while a text is read, its weights move after every
-``STEP`` symbols towards what predicted best, and a small map of the mixed odds is corrected by the
-bits seen. The sum of the bits' log probabilities is the text's score.
+that the bit's place in the symbol selects. While a text is read, from its first symbol to its last,
+its weights move every few symbols towards what predicted best, and a small map of the mixed odds is
+corrected by the bits seen. The sum of the bits' log probabilities is the text's score.
 
 The counts cover all training texts, and every context has its own: the model grows with the
 corpus. It stands in no single place; each block of texts asks for the contexts it holds. Beside the
@@ -36,14 +36,18 @@ ORDERS = (5, 3, 2, 1)
 #: Where the leaves of each context length start in one shared range of 32 bits.
 FIRST_LEAF = {5: 0, 3: 1 << 30, 2: (1 << 30) + (1 << 20), 1: (1 << 30) + (2 << 20)}
 PAD = 16
-STEP = 64
+#: Symbols read between two moves of the weights: few at first, doubling up to ``STEP``.
+FIRST_STEP, STEP = 8, 64
 #: Count that every bit starts with, log odds kept in 1/16, first weight, and learning rates.
-PRIOR, SCALE, WEIGHT, RATE, MAP_RATE = 0.4, 16, 0.35, 0.01, 0.05
+PRIOR, SCALE, WEIGHT, RATE, MAP_RATE = 0.4, 16, 0.35, 0.03, 0.05
+#: No weight moves further than this at once, so that surprising text can't throw it about.
+MOST = 0.3 / SCALE
 BUCKETS = 24
-LANES = 4096
+LANES = 128
 WORD_BYTES = 1 << 19
-STRETCH = 4096
 
+#: One for each bit of a symbol that is set, else minus one.
+SIGNS = np.array([[1 if symbol >> BITS - 1 - bit & 1 else -1 for symbol in range(1 << BITS)] for bit in range(BITS)], np.float32)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 BLANK = np.zeros(256, bool)
@@ -169,61 +173,54 @@ def context_odds(blocks: DataFrame, classes: int, text: str, symbols: np.ndarray
 
 
 def mixed_scores(texts: pa.Array, symbols: np.ndarray, replies: list[dict[str, pa.Array]], classes: int) -> np.ndarray:
-    """Log10 probability of each text, read in stretches of ``STRETCH`` symbols side by side.
-
-    Weights start afresh with a stretch; its first contexts reach back into the one before.
-    Stretches don't influence each other, so a text's score depends on nothing else.
-    """
+    """Log10 probability of each text. Texts are read side by side, each with weights of its own."""
     whole, starts, lengths = padded(texts, symbols)
     leaves, places = distinct_leaves(whole)
     order, _ = by_class(context_classes(leaves), classes)
-    odds = np.zeros((BITS, len(leaves)), np.int8)
+    odds = np.zeros((len(leaves), 8), np.int8)
     for depth in range(BITS):
-        odds[depth, order] = np.concatenate([x[f"odds{depth}"].to_numpy() for x in replies])
-    parts = -(-lengths // STRETCH)
-    text = np.repeat(np.arange(len(texts)), parts)
-    ahead = (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)) * STRETCH
-    starts, lengths = starts[text] + ahead, np.minimum(lengths[text] - ahead, STRETCH)
+        odds[order, depth] = np.concatenate([x[f"odds{depth}"].to_numpy() for x in replies])
     order = np.argsort(-lengths, kind="stable")
-    total = np.zeros(len(text))
-    for low in range(0, len(text), LANES):
+    total = np.zeros(len(texts))
+    for low in range(0, len(texts), LANES):
         lanes = order[low:low + LANES]
-        total[lanes] = _read(whole, starts[lanes], lengths[lanes], places, odds)
-    return np.bincount(text, total, len(texts)) / math.log(10)
+        total[lanes] = _read(whole, starts[lanes], lengths[lanes], places, odds.view(np.uint64).ravel())
+    return total / math.log(10)
 
 
 def _read(whole: np.ndarray, starts: np.ndarray, lengths: np.ndarray, leaves: np.ndarray, odds_of: np.ndarray) -> np.ndarray:
-    """Natural log probabilities of stretches that stand by falling length."""
+    """Natural log probabilities of texts that stand by falling length.
+
+    ``odds_of`` holds the bytes of a leaf's log odds, one for each bit, in one number.
+    """
     total = np.zeros(len(starts))
     weights = np.full((BITS, len(ORDERS), len(starts)), WEIGHT / SCALE, np.float32)
     refined = np.zeros((len(starts), BUCKETS), np.float32)
-    for at in range(0, int(lengths[0]), STEP):
+    at, step = 0, FIRST_STEP
+    while at < lengths[0]:
         n = int(np.searchsorted(-lengths, -at))
-        live = at + np.arange(STEP) < lengths[:n, None]
-        places = np.minimum(starts[:n, None] + at + np.arange(STEP), len(whole) - 1)
-        live = None if live.all() else live.astype(np.float32)
-        symbol = whole.take(places).astype(np.uint32)
-        held = [own.take(places).astype(np.intp) for own in leaves]
-        lane = np.arange(n)[:, None] * BUCKETS
+        live = at + np.arange(step) < lengths[:n, None]
+        places = np.minimum(starts[:n, None] + at + np.arange(step), len(whole) - 1)
+        held = np.stack([odds_of.take(own.take(places).astype(np.intp)) for own in leaves]).view(np.int8).reshape(len(ORDERS), n, step, 8)
+        inputs = np.empty((BITS, len(ORDERS), n, step), np.float32)
         for depth in range(BITS):
-            sign = (symbol >> np.uint32(BITS - 1 - depth) & np.uint32(1)).astype(np.float32) * 2 - 1
-            inputs = [odds_of[depth].take(leaf).astype(np.float32) for leaf in held]
-            own = weights[depth, :, :n]
-            odds = inputs[0] * own[0, :, None]
-            for x, weight in zip(inputs[1:], own[1:]):
-                odds += x * weight[:, None]
-            np.clip(odds, -11, 11, out=odds)
-            bucket = ((odds + 12) * (BUCKETS / 24)).astype(np.int64) + lane
-            final = odds + refined.ravel().take(bucket)
-            missed = sign / (1 + np.exp(odds * sign))
-            chance = 1 / (1 + np.exp(-final * sign))
-            logs, wrong = np.log(chance), (1 - chance) * sign
-            if live is not None:
-                missed, logs, wrong = missed * live, logs * live, wrong * live
-            total[:n] += logs.sum(1, dtype=np.float64)
-            for x, weight in zip(inputs, own):
-                weight += RATE / SCALE**2 * np.einsum("ij,ij->i", missed, x)
-            refined[:n] += MAP_RATE * np.bincount(bucket.ravel(), wrong.ravel(), n * BUCKETS).reshape(n, BUCKETS)
+            inputs[depth] = held[..., depth]
+        sign = SIGNS.take(whole.take(places), axis=1)
+        odds = np.einsum("bki,bkij->bij", weights[:, :, :n], inputs)
+        np.clip(odds, -11, 11, out=odds)
+        bucket = np.rint(odds).astype(np.intp) + (np.arange(n) * BUCKETS + BUCKETS // 2)[:, None]
+        final = np.clip(odds + refined.ravel().take(bucket), -16, 16) * sign
+        chance = 1 / (1 + np.exp(-final))
+        missed, wrong = sign / (1 + np.exp(odds * sign)), (1 - chance) * sign
+        logs = np.log(chance.prod(0))
+        if not live.all():
+            missed, wrong, logs = missed * live, wrong * live, logs * live
+        total[:n] += logs.sum(1, dtype=np.float64)
+        move = RATE / SCALE**2 * np.einsum("bij,bkij->bki", missed, inputs)
+        weights[:, :, :n] += move / (1 + np.abs(move).sum(1, keepdims=True) / MOST)
+        refined[:n] += MAP_RATE * np.bincount(bucket.ravel(), wrong.ravel(), n * BUCKETS).reshape(n, BUCKETS)
+        at += step
+        step = min(STEP, at)
     return total
 
 
@@ -244,7 +241,8 @@ def score(docs: DataFrame, learned: Column, text: str = "text") -> DataFrame:
 
     ``n_tokens`` counts the words and one end; ``n_known`` those seen in training; ``train_tokens``
     all training tokens. ``base_score`` is the unigram log10 probability with one added to every
-    count, ``score`` that of the context mixing model. NULL counts as empty. Words are told apart
+    count, ``score`` that of the context mixing model, and ``bits_per_byte`` the same as a size after
+    compression (NULL for empty texts). NULL counts as empty. Words are told apart
     by 64-bit hashes.
     """
     docs = docs.withColumn("_learned", learned)
@@ -288,19 +286,22 @@ def score(docs: DataFrame, learned: Column, text: str = "text") -> DataFrame:
         logs = np.bincount(row, np.log10(times + 1), len(rows)) + end - tokens * size
         known = np.bincount(row[times > 0], minlength=len(rows)) + int(end > 0)
         scores = mixed_scores(texts, symbols, in_order(replies.filter(pc.greater_equal(replies["class"], classes))), classes)
-        return pa.table([*(rows[f] for f in fields if f != own), pa.array(tokens), pa.array(known), pa.array(logs), pa.array(scores)],
-                        [*(f for f in fields if f != own), "n_tokens", "n_known", "base_score", "score"])
+        size_of = pc.fill_null(pc.binary_length(texts), 0).to_numpy()
+        bits = pa.array(-scores * math.log2(10) / np.maximum(size_of, 1), mask=size_of == 0)
+        return pa.table([*(rows[f] for f in fields if f != own), pa.array(tokens), pa.array(known), pa.array(logs), pa.array(scores), bits],
+                        [*(f for f in fields if f != own), "n_tokens", "n_known", "base_score", "score", "bits_per_byte"])
 
     kept = [(f, x) for f, x in zip(fields, docs.schema) if f != own]
     schema = "".join(f"{f} {x.dataType.simpleString()}, " for f, x in kept)
     scored = (blocks.groupBy("block").cogroup(replied.groupBy("block"))
-              .applyInArrow(assemble, f"{schema}n_tokens bigint, n_known bigint, base_score double, score double"))
+              .applyInArrow(assemble, f"{schema}n_tokens bigint, n_known bigint, base_score double, score double, bits_per_byte double"))
     return scored.select(*(F.col(f).alias(x.name) for f, x in kept), "n_tokens", "n_known",
-                         F.lit(train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+                         F.lit(train_tokens).cast("bigint").alias("train_tokens"), "base_score", "score", "bits_per_byte")
 
 
 def documents_model_scores(spark, folder: str) -> DataFrame:
     """Scores of the whole table ``documents``, learned from those whose id isn't held out."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     kept_out = held_out("doc_id", 7)
-    return score(docs, ~kept_out).select("doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return score(docs, ~kept_out).select("doc_id", kept_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                                                "base_score", "score", "bits_per_byte")
