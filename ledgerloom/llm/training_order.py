@@ -24,7 +24,9 @@ from ledgerloom.session import work_dir
 
 ROUNDS = 4
 LENGTH = 2048
-SHARD_ROWS = 4096
+#: Most documents and about the most text in a shard, and the text that a task writes at least
+#: once there are more tasks than the session's shuffle partitions.
+SHARD_ROWS, SHARD_BYTES, TASK_BYTES = 4096, 64 << 20, 256 << 20
 #: More input files than this are joined, not sent to every executor.
 FILES_SENT = 100_000
 
@@ -47,40 +49,49 @@ def permuted(number: np.ndarray, size: int, key: int) -> np.ndarray:
     return result.astype(np.int64)
 
 
-def with_slot(docs: DataFrame, key: int) -> tuple[DataFrame, int]:
-    """Adds ``slot`` to rows read from files; returns the number of rows too.
+def with_slot(docs: DataFrame, text: str, key: int) -> tuple[DataFrame, int, int]:
+    """Adds ``slot`` to rows read from files; returns their number and the bytes of ``text`` too.
 
     A row's number is its place in its file after the rows of the files before, so numbering
     moves no data and gives the same slot whenever a task is repeated.
     """
-    placed = docs.select(*(name for name in docs.columns if name != "_metadata"),
-                         F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = placed.groupBy("_file").count().orderBy("_file").collect()
-    ahead = np.concatenate([[0], np.cumsum([f["count"] for f in files])]).astype(int).tolist()
+    placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
+    files = placed.groupBy("file").agg(F.count("*").alias("rows"), F.coalesce(F.sum(F.octet_length(text)), F.lit(0)).alias("bytes")).orderBy("file").collect()
+    ahead = np.concatenate([[0], np.cumsum([f["rows"] for f in files])]).astype(int).tolist()
     size = ahead[-1]
-    starts = docs.sparkSession.createDataFrame([(f["_file"], n) for f, n in zip(files, ahead)], "_file string, _ahead bigint")
+    starts = docs.sparkSession.createDataFrame([(f["file"], n) for f, n in zip(files, ahead)], "file string, ahead bigint")
     starts = F.broadcast(starts) if len(files) <= FILES_SENT else starts
 
     @F.arrow_udf("bigint")
     def slot(numbers: pa.Array) -> pa.Array:
         return pa.array(permuted(numbers.to_numpy(), size, key))
 
-    return placed.join(starts, "_file").withColumn("slot", slot(F.col("_ahead") + F.col("_row"))).drop("_file", "_row", "_ahead"), size
+    slotted = placed.join(starts, "file").withColumn("slot", slot(F.col("ahead") + F.col("row")))
+    return slotted.select(*(c for c in docs.columns if c != "_metadata"), "slot"), size, sum(f["bytes"] for f in files)
 
 
 def write_in_order(docs: DataFrame, path: str, ranks: dict[bytes, int], end: int, text: str = "text", key: int = 0,
-                   length: int = LENGTH, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Writes the shards below ``path`` and returns ``docs`` with ``slot`` and ``shard``, without the text.
-
-    ``docs`` must come straight from files. ``end`` is an id that the vocabulary leaves free. NULL
-    texts are empty and repeated rows are written each.
+                   length: int = LENGTH, shard_rows: int = SHARD_ROWS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+    """Writes the shards below ``path`` and returns ``docs`` without the text, with ``placed``.
+
+    ``placed`` holds each document's global ``slot``, its ``shard`` and its ``place`` there; it replaces
+    a column of that name. A shard has ``shard_rows`` documents, or as many fewer as
+    keep it near ``shard_bytes`` of text. ``docs`` must come straight from files. ``end`` is an id
+    that the vocabulary leaves free. NULL texts are empty and repeated rows are written each. An
+    empty table gives no shards.
     """
     if max(ranks.values(), default=0) >= 1 << 16 or not 0 <= end < 1 << 16:
         raise ValueError("ids of 16 bits hold no vocabulary of this size")
     vocabulary = docs.sparkSession.sparkContext.broadcast(ranks)
-    slotted, size = with_slot(docs, key)
+    names = [name for name in docs.columns if name != "_metadata"]
+    fields = {name: f"_{k}" for k, name in enumerate(names)}  # the caller's names can't clash with those used here
+    plain = docs.select(*(F.col(f"`{name}`").alias(field) for name, field in fields.items()), "_metadata")
+    slotted, size, text_bytes = with_slot(plain, fields[text], key)
+    shard_rows = max(1, min(shard_rows, shard_bytes * size // max(text_bytes, 1)))
     shard = F.floor(F.col("slot") / shard_rows).cast("int")
-    shards = -(-size // shard_rows)
+    shards = max(1, -(-size // shard_rows))
+    # Every task writes a range of neighbouring shards.
+    tasks = min(shards, max(-(-text_bytes // TASK_BYTES), int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
@@ -109,11 +120,13 @@ def write_in_order(docs: DataFrame, path: str, ranks: dict[bytes, int], end: int
         if rest:
             yield filled(True)
 
-    dealt = slotted.select(shard.alias("shard"), "slot", F.col(text).alias("text"))
-    ordered = dealt.repartition(max(1, shards), "shard").sortWithinPartitions("shard", "slot").select("shard", "text")
+    dealt = slotted.select(shard.alias("shard"), "slot", F.col(fields[text]).alias("text"))
+    task = F.floor(F.col("shard").cast("bigint") * tasks / shards).cast("int")
+    ordered = dealt.repartitionById(tasks, task).sortWithinPartitions("shard", "slot").select("shard", "text")
     (ordered.mapInArrow(records, "shard int, record binary").select("shard", F.col("record").cast("string"))
      .write.partitionBy("shard").option("lineSep", "\n").option("compression", "none").text(path))
-    return slotted.drop(text).withColumn("shard", shard)
+    placed = F.struct("slot", shard.alias("shard"), (F.col("slot") % shard_rows).alias("place"))
+    return slotted.select(*(F.col(field).alias(name) for name, field in fields.items() if name not in (text, "placed")), placed.alias("placed"))
 
 
 def read_shards(spark, path: str, end: int, length: int = LENGTH) -> DataFrame:
@@ -151,7 +164,6 @@ def documents_in_training_order(spark, folder: str, ranks_path: str | None = Non
     ranks = load_ranks(ranks_path or default_ranks_path())
     path, end = work_dir(spark, "training_order"), len(ranks)
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", "_metadata")
-    placed = write_in_order(docs, path, ranks, end).select("doc_id", "slot", "shard")
-    held = read_shards(spark, path, end).where(F.col("place") < SHARD_ROWS).select((F.col("shard").cast("bigint") * SHARD_ROWS + F.col("place")).alias("slot"), "start",
-                                                F.size("ids").alias("n_tokens"), F.xxhash64("ids").alias("ids_hash"))
-    return placed.join(held, "slot").select("doc_id", "slot", "shard", "start", "n_tokens", "ids_hash")
+    placed = write_in_order(docs, path, ranks, end).select("doc_id", "placed.*")
+    held = read_shards(spark, path, end).select("shard", "place", "start", F.size("ids").alias("n_tokens"), F.xxhash64("ids").alias("ids_hash"))
+    return placed.join(held, ["shard", "place"]).select("doc_id", "slot", "shard", "start", "n_tokens", "ids_hash")
