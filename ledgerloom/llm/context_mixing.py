@@ -36,8 +36,9 @@ ORDERS = (5, 3, 2, 1)
 #: Where the leaves of each context length start in one shared range of 32 bits.
 FIRST_LEAF = {5: 0, 3: 1 << 30, 2: (1 << 30) + (1 << 20), 1: (1 << 30) + (2 << 20)}
 PAD = 16
-#: Symbols read between two moves of the weights: few at first, doubling up to ``STEP``.
-FIRST_STEP, STEP = 8, 64
+#: Symbols read between two moves of the weights: few at first, doubling up to ``STEP``; later a
+#: ``STEP``-th of what has been read.
+FIRST_STEP, STEP, LONGEST_STEP = 8, 64, 1024
 #: Count that every bit starts with, log odds kept in 1/16, first weight, and learning rates.
 PRIOR, SCALE, WEIGHT, RATE, MAP_RATE = 0.4, 16, 0.35, 0.03, 0.05
 #: No weight moves further than this at once, so that surprising text can't throw it about.
@@ -86,7 +87,7 @@ def padded(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray
     ahead = np.arange(1, len(texts) + 1) * PAD + np.arange(len(texts))
     rows = np.diff(np.searchsorted(place[:-1], offsets))
     place = place[:-1] + np.repeat(ahead, rows)
-    whole = np.zeros(offsets[-1] + len(texts) * (PAD + 1) + STEP, np.uint8)
+    whole = np.zeros(offsets[-1] + len(texts) * (PAD + 1), np.uint8)
     whole[place] = coded
     whole[place[rare] + 1], whole[place[rare] + 2] = data[rare] >> 4, data[rare] & 15
     return whole, offsets[:-1] + ahead, lengths
@@ -216,11 +217,12 @@ def _read(whole: np.ndarray, starts: np.ndarray, lengths: np.ndarray, leaves: np
         if not live.all():
             missed, wrong, logs = missed * live, wrong * live, logs * live
         total[:n] += logs.sum(1, dtype=np.float64)
-        move = RATE / SCALE**2 * np.einsum("bij,bkij->bki", missed, inputs)
+        pace = min(1, STEP / step)  # a longer step moves no further than one of STEP symbols
+        move = pace * RATE / SCALE**2 * np.einsum("bij,bkij->bki", missed, inputs)
         weights[:, :, :n] += move / (1 + np.abs(move).sum(1, keepdims=True) / MOST)
-        refined[:n] += MAP_RATE * np.bincount(bucket.ravel(), wrong.ravel(), n * BUCKETS).reshape(n, BUCKETS)
+        refined[:n] += pace * MAP_RATE * np.bincount(bucket.ravel(), wrong.ravel(), n * BUCKETS).reshape(n, BUCKETS)
         at += step
-        step = min(STEP, at)
+        step = min(max(min(STEP, at), at // STEP), LONGEST_STEP)
     return total
 
 
