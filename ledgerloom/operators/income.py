@@ -47,13 +47,17 @@ def owner_products(tables: Tables, owner: str) -> DataFrame:
     return keys.join(rel, keys["product_row_id"] == rel["rel_product"]).drop("rel_product")
 
 
-def paid_income_rows(tables: Tables, owners: DataFrame, match_store: bool = True) -> DataFrame:
+def paid_income_rows(tables: Tables, owners: DataFrame, match_store: bool = True, few_orders: bool = False) -> DataFrame:
     """One row per matching (paid order, line, product, owner): owner_id, order_id,
-    product_row_id, order_created_at, total. Extra owner columns pass through."""
+    product_row_id, order_created_at, total. Extra owner columns pass through.
+
+    ``few_orders``: the orders are a small part of all, so they cut down the lines before the
+    catalog is joined."""
     lines = with_line_key(line_frame(tables["order_detail"], "total"))
-    matched = join_products(lines, owners)
     orders = order_frame(tables["shop_order"], "order_created_at", paid_only=True)
-    return join_orders(matched, orders, match_store=match_store)
+    if few_orders:
+        return join_products(join_orders(lines, orders, match_store=match_store), owners)
+    return join_orders(join_products(lines, owners), orders, match_store=match_store)
 
 
 def monthly_income(rows: DataFrame, *owner_cols: str) -> DataFrame:
@@ -139,7 +143,7 @@ def project_income_report(tables: Tables, period: str | None = None) -> DataFram
     name and its store code. Target-only rows have a NULL ``period``. With ``period``,
     only the rows whose ``report_period`` is that period (read from that month only)."""
     tables = for_period(tables, period)
-    rows = paid_income_rows(tables, owner_products(tables, "project"))
+    rows = paid_income_rows(tables, owner_products(tables, "project"), few_orders=period is not None)
     aligned = align_income_targets(monthly_income(rows, "owner_id"), _targets(tables, "project"))
     sections = (tables["shop_section"].where(F.col("project_id").isNotNull())
                 .groupBy(F.col("project_id").alias("sec_project"))
@@ -160,7 +164,7 @@ def marketing_income_report(tables: Tables, period: str | None = None) -> DataFr
     channel labels. A product in several accounts gives each its full income. ``period``
     as in :func:`project_income_report`."""
     tables = for_period(tables, period)
-    rows = paid_income_rows(tables, owner_products(tables, "account"))
+    rows = paid_income_rows(tables, owner_products(tables, "account"), few_orders=period is not None)
     aligned = align_income_targets(monthly_income(rows, "owner_id"), _targets(tables, "account"))
     accounts = tables["mkt_account"].select(
         F.col("id").alias("account_id"), "account_code", F.col("name_ar").alias("account_name_ar"),
