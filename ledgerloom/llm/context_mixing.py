@@ -70,9 +70,10 @@ def alphabet(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def padded(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Symbols with ``PAD`` zeros before each text and one after; first places and lengths.
+    """Symbols with ``PAD`` zeros before each text and after the last; first places and lengths.
 
-    The zero after a text is its end, which is predicted too.
+    One more zero after each text is its end, which is predicted too. Every text has the same zeros
+    around it, so that texts hold the same contexts in whatever order they stand.
     """
     data, offsets = flat(texts)
     data = LOWER[data]
@@ -87,7 +88,7 @@ def padded(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray
     ahead = np.arange(1, len(texts) + 1) * PAD + np.arange(len(texts))
     rows = np.diff(np.searchsorted(place[:-1], offsets))
     place = place[:-1] + np.repeat(ahead, rows)
-    whole = np.zeros(offsets[-1] + len(texts) * (PAD + 1), np.uint8)
+    whole = np.zeros(offsets[-1] + len(texts) * (PAD + 1) + PAD, np.uint8)
     whole[place] = coded
     whole[place[rare] + 1], whole[place[rare] + 2] = data[rare] >> 4, data[rare] & 15
     return whole, offsets[:-1] + ahead, lengths
