@@ -86,6 +86,11 @@ def joined(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
+def number_of(spans: str, kind: str) -> Column:
+    """How many of the spans are of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind)))
+
+
 def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", repository: str = "doc_id",
                  owner: str = "source", most_owners: int = 3) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_hash``, ``base`` and ``spans`` arrays.
@@ -136,6 +141,6 @@ def mask_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", ow
 def documents_secrets(spark, folder: str) -> DataFrame:
     """Secrets of the whole table ``documents``: each document is a repository, its source the owner."""
     found = find_secrets(spark.read.parquet(f"{folder}/documents.parquet"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for k, kind in enumerate(KINDS[:3])]
+    counts = [number_of("base", kind).cast("bigint").alias(f"n_{kind}") for kind in KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(joined(F.col("base")), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
                         (F.size("spans") - F.size("base")).cast("bigint").alias("n_owned"), "copied", "owners", "repositories")
