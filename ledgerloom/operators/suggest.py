@@ -16,12 +16,21 @@ def vote_key(name_ar: Column, name: Column) -> Column:
     return F.when(key != "", key)
 
 
+def best_sections(votes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The section with the most votes: one row per name and store, and one per name for sections
+    open to every store."""
+    best = F.max(F.struct("votes", (-F.col("section_id")).alias("first")))
+    in_store = (votes.where("known_store and store_code is not null").groupBy("name", F.col("store_code").alias("store_id"))
+                .agg(best.alias("in_store")))
+    return in_store, votes.where("known_store is null").groupBy("name").agg(best.alias("anywhere"))
+
+
 def suggest_product_sections(tables: Tables) -> DataFrame:
     """For every product without a section, the allowed section most products of its name have.
 
     A section is allowed unless its project belongs to a known store other than the product's.
-    Votes are counted per name and section first, so a name that many products share meets the
-    unassigned products as a few rows.
+    The best section is found per name for each store, and per name for sections open to every
+    store. So an unassigned product meets two rows at most, however many sections its name has.
     """
     products = tables["shop_product"].select("id", "store_id", vote_key(F.col("product_name_ar"), F.col("product_name")).alias("name"))
     relations = tables["product_section"].select(F.col("product_id").alias("id"), "section_id")
@@ -32,9 +41,8 @@ def suggest_product_sections(tables: Tables) -> DataFrame:
                 .join(projects, "project_id", "left").select("section_id", "store_code", "known_store"))
     votes = (products.where("name is not null").join(relations.distinct(), "id")
              .groupBy("name", "section_id").agg(F.count("*").alias("votes")).join(sections, "section_id"))
-    allowed = F.col("section_id").isNotNull() & (F.col("known_store").isNull() | F.coalesce(F.col("store_code") == F.col("store_id"), F.lit(False)))
-    ranked = F.when(allowed, F.struct("votes", (-F.col("section_id")).alias("first")))
-    return (products.join(relations, "id", "left_anti").join(votes, "name", "left")
-            .groupBy("id").agg(F.max(ranked).alias("best"))
+    in_store, anywhere = best_sections(votes)
+    return (products.join(relations, "id", "left_anti").join(in_store, ["name", "store_id"], "left").join(anywhere, "name", "left")
+            .groupBy("id").agg(F.max(F.greatest("anywhere", "in_store")).alias("best"))
             .select(F.col("id").alias("product_id_int"), (-F.col("best.first")).alias("section_id"),
                     F.coalesce("best.votes", F.lit(0)).cast("bigint").alias("votes")))

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerloom.functions.dates import written_date
 from ledgerloom.operators.reconcile import reconcile_orders
-from ledgerloom.operators.suggest import suggest_product_sections
+from ledgerloom.operators.suggest import best_sections, suggest_product_sections
 from ledgerloom.operators.trend import project_income_trend
 from ledgerloom.plans import connectors
 from ledgerloom.sources.database import Mapping
@@ -90,3 +90,11 @@ def test_sections_are_suggested_by_products_of_the_same_name(spark):
         shop_store=spark.createDataFrame([(1, "A")], "id bigint, store_code string"))
     found = {r.product_id_int: (r.section_id, r.votes) for r in suggest_product_sections(tables).collect()}
     assert found == {4: (10, 2), 5: (20, 1), 6: (None, 0), 7: (None, 0)}
+
+
+def test_a_name_with_many_sections_offers_one_a_store(spark):
+    votes = spark.createDataFrame([("Well", i, i % 7, "AB"[i % 2] if i % 3 else None, True if i % 3 else None) for i in range(300)],
+                                  "name string, section_id bigint, votes bigint, store_code string, known_store boolean")
+    in_store, anywhere = best_sections(votes)
+    assert sorted(map(tuple, in_store.collect())) == [("Well", "A", (6, -20)), ("Well", "B", (6, -13))]
+    assert [tuple(r) for r in anywhere.collect()] == [("Well", (6, -6))]
