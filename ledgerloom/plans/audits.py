@@ -105,13 +105,14 @@ def constraint_split(spark: SparkSession, root: str, out: str | None = None) ->
     """
     t = Tables(spark, root)
     target = out or work_dir(spark, "constraint_split")
-    split = write_and_read(quality.constraint_split(t), f"{target}/constraint_split.parquet")
-    for name in ("shop_order", "order_detail"):
-        judged = split.where(F.col("table_name") == name).select(F.col("row_id").alias("id"), "ok", "reason")
-        met = t[name].join(judged, "id")
-        met.where("ok").drop("ok", "reason").write.mode("overwrite").parquet(f"{target}/{name}.parquet")
-        met.where("not ok").drop("ok").write.mode("overwrite").parquet(f"{target}/quarantine/{name}.parquet")
-    return split
+    split = []
+    for name, judge in (("shop_order", quality.judged_orders), ("order_detail", quality.judged_lines)):
+        # Judged once with all columns, so that neither output has to find its rows again by id.
+        rows = write_and_read(judge(t[name]), f"{target}/judged/{name}.parquet")
+        rows.where("reason is null").drop("reason").write.mode("overwrite").parquet(f"{target}/{name}.parquet")
+        rows.where("reason is not null").write.mode("overwrite").parquet(f"{target}/quarantine/{name}.parquet")
+        split.append(quality.split_rows(rows, name))
+    return split[0].unionByName(split[1])
 
 
 def required_field_split(spark: SparkSession, root: str) -> DataFrame:

@@ -25,6 +25,17 @@ def test_rejected_rows_go_to_quarantine(spark, odd, tmp_path):
             map(tuple, own.where("not ok").select("row_id", "reason").collect()))
 
 
+def test_rows_with_the_same_id_are_written_once_each(spark, tmp_path):
+    order, line = (spark.createDataFrame([(1, "a", "S"), (1, "b", "S"), (2, "a", "S")], f"id bigint, {keys}")
+                   for keys in ("order_id string, store_id string", "order_linked_id string, order_detail_uuid string"))
+    order.write.parquet(f"{tmp_path}/in/shop_order.parquet")
+    line.write.parquet(f"{tmp_path}/in/order_detail.parquet")
+    audits.constraint_split(spark, f"{tmp_path}/in", out=f"{tmp_path}/out")
+    for name in ("shop_order", "order_detail"):
+        assert _ids(spark.read.parquet(f"{tmp_path}/out/{name}.parquet")) == [1, 1]
+        assert _ids(spark.read.parquet(f"{tmp_path}/out/quarantine/{name}.parquet")) == [2]
+
+
 def test_written_links_are_the_returned_ones(spark, odd, tmp_path):
     returned = catalog.link_lines_to_products(spark, odd, out=str(tmp_path))
     written = spark.read.parquet(f"{tmp_path}/order_detail.parquet")
