@@ -1,5 +1,9 @@
 """Jobs that change tables write what they return."""
 
+import re
+from collections import Counter
+
+from ledgerloom.operators import linking
 from ledgerloom.plans import audits, catalog
 
 
@@ -41,3 +45,27 @@ def test_written_links_are_the_returned_ones(spark, odd, tmp_path):
     written = spark.read.parquet(f"{tmp_path}/order_detail.parquet")
     assert {(r[0], r[1]) for r in returned.select("line_id", "product_ref_id").collect()} == {
         (r[0], r[1]) for r in written.select("id", "product_ref_id").collect()}
+
+
+def test_lines_are_linked_each_by_their_own_keys_and_moved_once(spark):
+    products = spark.createDataFrame(
+        [(1, "P1", "S1", "Food", None, "ST"), (2, "P2", "S2", "Water", "ماء", "ST"), (3, "P1", None, None, None, "ST")],
+        "id bigint, product_id string, product_sku string, product_name string, product_name_ar string, store_id string")
+    lines = spark.createDataFrame(
+        [(7, " P1 ", "S2", None), (7, None, "S2", "Food"), (7, "S2", None, None), (None, "x", None, "ماء - حملة"),
+         (None, None, "S1", None), (8, None, None, "Food"), (8, None, None, "Food"), (9, "", " ", None)],
+        "id bigint, product_id string, product_sku string, product_name string").selectExpr(
+            "*", "'ST' store_id", "0L product_ref_id", "concat('bill ', product_name) invoice_link")
+    for small_catalog in (3, 2):
+        linked = linking.link_lines(lines, products, small_catalog)
+        assert Counter((r.id, r.new_ref_id, r.method) for r in linked.collect()) == Counter(
+            [(7, 1, "id"), (7, 2, "sku"), (7, None, "none"), (None, 2, "name"), (None, 1, "sku"),
+             (8, 1, "name"), (8, 1, "name"), (9, None, "none")])
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = linked.select("*")._jdf.queryExecution().explainString(
+            spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert len(re.findall(r"Exchange\nInput \[\d+\]: \[[^\]]*invoice_link", plan)) == 1
