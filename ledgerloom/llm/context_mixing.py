op10_context_mixing: shorter contexts are read off the longest one

Symptom: Scoring texts takes most of its time in Python, in listing contexts and looking up their odds.
Evidence: Over 0.51 GB of documents it took 1241 task seconds a GB, 1138 of them Python CPU; 374 s went into the scoring stage and 124 s into the one that asks for contexts.
Fix: Every symbol was numbered and looked up once for each context length. The longest context ends with the shorter ones, so now only it is numbered for each symbol. The shorter ones come from the distinct longest contexts, and one lookup brings the odds of all lengths. Scores are the same to the last bit on a block of 4.6 MB.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1080 -> 710 s, shuffle 2.42 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 18512 -> 9293 s, shuffle 27.75 -> 26.04 GB, spill 0.00 -> 0.00 GB, read 25.44 -> 25.38 GB, longest task 64 -> 38 s, peak JVM execution memory of a task 275 -> 208 MB; with hot keys, at 0.6 GB of input CPU 413 -> 317 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -94,30 +94,34 @@ def padded(texts: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return whole, offsets[:-1] + ahead, lengths
 
 
-def distinct_leaves(whole: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct leaves of all context lengths, ascending, and each place's leaf for each length.
+def distinct_leaves(whole: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct leaves of all context lengths, ascending; where those of each place stand.
 
     A leaf is a context with the symbol after it; its number holds ``BITS`` bits for each of them.
+    The second array has the number of each place's longest leaf. That leaf ends with the shorter
+    ones: the third array has, for each context length, the leaf that each longest leaf ends with.
     """
     longest = whole.astype(np.uint32)
     for back in range(1, max(ORDERS) + 1):
         longest[back:] |= whole[:-back].astype(np.uint32) << np.uint32(BITS * back)
-    found, places, known = [], np.zeros((len(ORDERS), len(whole)), np.int32), 0
-    for k, order in enumerate(ORDERS):
-        # Short leaves are numbered in a table of all there can be. Long ones are numbered symbol
-        # by symbol, so that their table has one part for each beginning that occurs.
-        split = BITS * max(0, order - 3)
-        own = longest & np.uint32((1 << BITS * (order + 1)) - 1)
-        begun, number = numbered(own >> np.uint32(split), 1 << BITS * (order + 1) - split)
-        while split:
-            split -= BITS
-            next_symbol = own >> np.uint32(split) & np.uint32(ESCAPE)
-            held, number = numbered(number << BITS | next_symbol.astype(np.int32), len(begun) << BITS)
-            begun = begun[held >> BITS] << BITS | held & ESCAPE
-        np.add(number, known, out=places[k])
-        found.append((begun + FIRST_LEAF[order]).astype(np.uint32))
-        known += len(begun)
-    return np.concatenate(found), places
+    longest &= np.uint32((1 << BITS * (max(ORDERS) + 1)) - 1)
+    # The longest leaves are numbered symbol by symbol, so that their table has one part for each
+    # beginning that occurs.
+    split = BITS * (max(ORDERS) - 3)
+    begun, number = numbered(longest >> np.uint32(split), 1 << BITS * 4)
+    while split:
+        split -= BITS
+        next_symbol = longest >> np.uint32(split) & np.uint32(ESCAPE)
+        held, number = numbered(number << BITS | next_symbol.astype(np.int32), len(begun) << BITS)
+        begun = begun[held >> BITS] << BITS | held & ESCAPE
+    found, ends, known = [begun + FIRST_LEAF[max(ORDERS)]], [np.arange(len(begun))], len(begun)
+    for order in ORDERS[1:]:
+        size = 1 << BITS * (order + 1)
+        own, end = numbered(begun & size - 1, size)
+        found.append(own + FIRST_LEAF[order])
+        ends.append(end + known)
+        known += len(own)
+    return np.concatenate(found).astype(np.uint32), number, np.stack(ends)
 
 
 def numbered(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -157,11 +161,12 @@ def context_odds(blocks: DataFrame, classes: int, text: str, symbols: np.ndarray
 
     def ask(rows: pa.Table) -> tuple[np.ndarray, dict]:
         whole, starts, lengths = padded(rows[text].combine_chunks(), symbols)
-        leaves, places = distinct_leaves(whole)
+        leaves, longest, ends = distinct_leaves(whole)
         taught = rows["learned"].to_numpy()
         starts, lengths = starts[taught], lengths[taught]
         read = np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        times = sum(np.bincount(own[read], minlength=len(leaves)) for own in places)
+        longest_times = np.bincount(longest[read], minlength=ends.shape[1])
+        times = sum(np.bincount(own, longest_times, len(leaves)) for own in ends)
         return context_classes(leaves), {"leaf": leaves, "times": times.astype(np.uint32)}
 
     def answer(asked: list[dict[str, pa.Array]]) -> tuple[list[dict], list[int]]:
@@ -177,23 +182,25 @@ def context_odds(blocks: DataFrame, classes: int, text: str, symbols: np.ndarray
 def mixed_scores(texts: pa.Array, symbols: np.ndarray, replies: list[dict[str, pa.Array]], classes: int) -> np.ndarray:
     """Log10 probability of each text. Texts are read side by side, each with weights of its own."""
     whole, starts, lengths = padded(texts, symbols)
-    leaves, places = distinct_leaves(whole)
+    leaves, longest, ends = distinct_leaves(whole)
     order, _ = by_class(context_classes(leaves), classes)
     odds = np.zeros((len(leaves), 8), np.int8)
     for depth in range(BITS):
         odds[order, depth] = np.concatenate([x[f"odds{depth}"].to_numpy() for x in replies])
+    odds = odds.view(np.uint64).ravel().take(ends.T)
     order = np.argsort(-lengths, kind="stable")
     total = np.zeros(len(texts))
     for low in range(0, len(texts), LANES):
         lanes = order[low:low + LANES]
-        total[lanes] = _read(whole, starts[lanes], lengths[lanes], places, odds.view(np.uint64).ravel())
+        total[lanes] = _read(whole, starts[lanes], lengths[lanes], longest, odds)
     return total / math.log(10)
 
 
-def _read(whole: np.ndarray, starts: np.ndarray, lengths: np.ndarray, leaves: np.ndarray, odds_of: np.ndarray) -> np.ndarray:
+def _read(whole: np.ndarray, starts: np.ndarray, lengths: np.ndarray, longest: np.ndarray, odds_of: np.ndarray) -> np.ndarray:
     """Natural log probabilities of texts that stand by falling length.
 
-    ``odds_of`` holds the bytes of a leaf's log odds, one for each bit, in one number.
+    ``longest`` has the number of each place's longest leaf, and ``odds_of`` a row for each of these:
+    for every context length the log odds of the leaf it ends with, a byte for each bit in one number.
     """
     total = np.zeros(len(starts))
     weights = np.full((BITS, len(ORDERS), len(starts)), WEIGHT / SCALE, np.float32)
@@ -203,10 +210,10 @@ def _read(whole: np.ndarray, starts: np.ndarray, lengths: np.ndarray, leaves: np
         n = int(np.searchsorted(-lengths, -at))
         live = at + np.arange(step) < lengths[:n, None]
         places = np.minimum(starts[:n, None] + at + np.arange(step), len(whole) - 1)
-        held = np.stack([odds_of.take(own.take(places).astype(np.intp)) for own in leaves]).view(np.int8).reshape(len(ORDERS), n, step, 8)
+        held = odds_of.take(longest.take(places), axis=0).view(np.int8).reshape(n, step, len(ORDERS), 8)
         inputs = np.empty((BITS, len(ORDERS), n, step), np.float32)
         for depth in range(BITS):
-            inputs[depth] = held[..., depth]
+            inputs[depth] = held[..., depth].transpose(2, 0, 1)
         sign = SIGNS.take(whole.take(places), axis=1)
         odds = np.einsum("bki,bkij->bij", weights[:, :, :n], inputs)
         np.clip(odds, -11, 11, out=odds)
