op10_context_mixing: questions and answers between blocks are packed at less cost

Symptom: context mixing spends a good part of its Python time on packing and unpacking the many small messages between blocks and word classes.
Evidence: packing and unpacking a question of 2,000 contexts and its answer took about 1.8 ms of CPU, mostly hand-offs to other threads and lists around each column; 0.51 GB of documents need 41,616 of these, and as many for words.
Fix: messages are packed in the calling thread, without lists where columns are equally long and with one column of log odds instead of five; only distinct words are sorted, and the signs of a symbol's bits are computed instead of looked up.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 1080 -> 710 s, shuffle 2.42 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 2.48 -> 2.48 GB, longest task 31 -> 21 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 18512 -> 9293 s, shuffle 27.75 -> 26.04 GB, spill 0.00 -> 0.00 GB, read 25.44 -> 25.38 GB, longest task 64 -> 38 s, peak JVM execution memory of a task 275 -> 208 MB; with hot keys, at 0.6 GB of input CPU 413 -> 317 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -36,6 +36,16 @@ def pieces(texts: pa.Array, most: int = PIECE_BYTES) -> Iterator[tuple[int, int]
         row = end
 
 
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct whole numbers, ascending, and each value's place among them; only distinct ones are sorted."""
+    coded = pa.array(values).dictionary_encode()
+    found = coded.dictionary.to_numpy()
+    order = np.argsort(found)
+    place = np.empty(len(found), np.int32)
+    place[order] = np.arange(len(found), dtype=np.int32)
+    return found[order], place.take(coded.indices.to_numpy())
+
+
 def mix(hashes: np.ndarray) -> np.ndarray:
     """Spreads every input bit over the whole 64-bit word."""
     hashes = hashes ^ (hashes >> np.uint64(32))

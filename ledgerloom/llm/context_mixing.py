@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.arrays import flat, mix, pieces, runs, span_hashes
+from ledgerloom.llm.arrays import distinct, flat, mix, pieces, runs, span_hashes
 from ledgerloom.llm.language import held_out
 from ledgerloom.llm.lookups import answers, by_class, in_blocks, in_order
 from ledgerloom.session import stored
@@ -47,8 +47,8 @@ BUCKETS = 24
 LANES = 128
 WORD_BYTES = 1 << 19
 
-#: One for each bit of a symbol that is set, else minus one.
-SIGNS = np.array([[1 if symbol >> BITS - 1 - bit & 1 else -1 for symbol in range(1 << BITS)] for bit in range(BITS)], np.float32)
+#: How far each bit of a symbol stands from its lowest one.
+SHIFTS = np.arange(BITS, dtype=np.int8)[::-1, None, None]
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 BLANK = np.zeros(256, bool)
@@ -170,11 +170,11 @@ def context_odds(blocks: DataFrame, classes: int, text: str, symbols: np.ndarray
         return context_classes(leaves), {"leaf": leaves, "times": times.astype(np.uint32)}
 
     def answer(asked: list[dict[str, pa.Array]]) -> tuple[list[dict], list[int]]:
-        leaves, leaf = np.unique(np.concatenate([x["leaf"].to_numpy() for x in asked]), return_inverse=True)
+        leaves, leaf = distinct(np.concatenate([x["leaf"].to_numpy() for x in asked]))
         times = np.bincount(leaf, np.concatenate([x["times"].to_numpy() for x in asked]), len(leaves))
         odds = log_odds(leaves, times)
         ends = np.cumsum([len(x["leaf"]) for x in asked])
-        return [{f"odds{depth}": own[x] for depth, own in enumerate(odds)} for x in np.split(leaf, ends[:-1])], []
+        return [{"odds": odds[:, x].ravel()} for x in np.split(leaf, ends[:-1])], []
 
     return answers(blocks, classes, ask, answer)
 
@@ -185,8 +185,7 @@ def mixed_scores(texts: pa.Array, symbols: np.ndarray, replies: list[dict[str, p
     leaves, longest, ends = distinct_leaves(whole)
     order, _ = by_class(context_classes(leaves), classes)
     odds = np.zeros((len(leaves), 8), np.int8)
-    for depth in range(BITS):
-        odds[order, depth] = np.concatenate([x[f"odds{depth}"].to_numpy() for x in replies])
+    odds[order, :BITS] = np.concatenate([x["odds"].to_numpy().reshape(BITS, -1) for x in replies], axis=1).T
     odds = odds.view(np.uint64).ravel().take(ends.T)
     order = np.argsort(-lengths, kind="stable")
     total = np.zeros(len(texts))
@@ -205,6 +204,7 @@ def _read(whole: np.ndarray, starts: np.ndarray, lengths: np.ndarray, longest: n
     total = np.zeros(len(starts))
     weights = np.full((BITS, len(ORDERS), len(starts)), WEIGHT / SCALE, np.float32)
     refined = np.zeros((len(starts), BUCKETS), np.float32)
+    middle = np.arange(len(starts), dtype=np.float32)[:, None] * BUCKETS + BUCKETS // 2
     at, step = 0, FIRST_STEP
     while at < lengths[0]:
         n = int(np.searchsorted(-lengths, -at))
@@ -214,11 +214,13 @@ def _read(whole: np.ndarray, starts: np.ndarray, lengths: np.ndarray, longest: n
         inputs = np.empty((BITS, len(ORDERS), n, step), np.float32)
         for depth in range(BITS):
             inputs[depth] = held[..., depth].transpose(2, 0, 1)
-        sign = SIGNS.take(whole.take(places), axis=1)
+        # One for each bit that is set, else minus one.
+        sign = ((whole.take(places).view(np.int8) >> SHIFTS & 1) * 2 - 1).astype(np.float32)
         odds = np.einsum("bki,bkij->bij", weights[:, :, :n], inputs)
         np.clip(odds, -11, 11, out=odds)
-        bucket = np.rint(odds).astype(np.intp) + (np.arange(n) * BUCKETS + BUCKETS // 2)[:, None]
-        final = np.clip(odds + refined.ravel().take(bucket), -16, 16) * sign
+        bucket = (np.rint(odds) + middle[:n]).astype(np.intp)
+        # No bucket is outside; "clip" only saves the copy that numpy's check for it makes.
+        final = np.clip(odds + refined.ravel().take(bucket, mode="clip"), -16, 16) * sign
         chance = 1 / (1 + np.exp(-final))
         missed, wrong = sign / (1 + np.exp(odds * sign)), (1 - chance) * sign
         logs = np.log(chance.prod(0))
@@ -265,12 +267,12 @@ def score(docs: DataFrame, learned: Column, text: str = "text") -> DataFrame:
 
     def ask(rows: pa.Table) -> tuple[np.ndarray, dict]:
         words, row = word_spans(rows[own].combine_chunks())
-        distinct, word = np.unique(words, return_inverse=True)
+        asked, word = distinct(words)
         taught = rows["learned"].to_numpy()[row]
-        return distinct, {"word": distinct, "times": np.bincount(word[taught], minlength=len(distinct))}
+        return asked, {"word": asked, "times": np.bincount(word[taught], minlength=len(asked))}
 
     def answer(asked: list[dict[str, pa.Array]]) -> tuple[list[dict], list[int]]:
-        words, word = np.unique(np.concatenate([x["word"].to_numpy() for x in asked]), return_inverse=True)
+        words, word = distinct(np.concatenate([x["word"].to_numpy() for x in asked]))
         times = np.bincount(word, np.concatenate([x["times"].to_numpy() for x in asked]), len(words)).astype(np.int64)
         ends = np.cumsum([len(x["word"]) for x in asked])
         return [{"times": times[x]} for x in np.split(word, ends[:-1])], [int(times.sum()), int(np.count_nonzero(times))]
@@ -287,9 +289,9 @@ def score(docs: DataFrame, learned: Column, text: str = "text") -> DataFrame:
     def assemble(rows: pa.Table, replies: pa.Table) -> pa.Table:
         texts = rows[own].combine_chunks()
         words, row = word_spans(texts)
-        distinct, word = np.unique(words, return_inverse=True)
-        order, _ = by_class(distinct, classes)
-        times = np.zeros(len(distinct), np.int64)
+        asked, word = distinct(words)
+        order, _ = by_class(asked, classes)
+        times = np.zeros(len(asked), np.int64)
         times[order] = np.concatenate([np.zeros(0, np.int64), *(x["times"].to_numpy() for x in in_order(replies.filter(pc.less(replies["class"], classes))))])
         times = times[word]
         tokens = np.bincount(row, minlength=len(rows)) + 1

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.arrays import flat
 
 BLOCK_BYTES = 4 << 20
+# Values are too small to be worth handing to other threads, which costs more than packing them.
+WRITING = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+READING = pa.ipc.IpcReadOptions(use_threads=False)
 
 
 def packed(**columns: np.ndarray | pa.Array) -> bytes:
@@ -29,18 +32,20 @@ def packed(**columns: np.ndarray | pa.Array) -> bytes:
             data, offsets = flat(column)
             parts[f"{name} bytes"], column = pa.array(data), pa.array(np.diff(offsets).astype(np.uint32))
         parts[name] = column
-    batch = pa.RecordBatch.from_pydict({k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in parts.items()})
+    if len(set(map(len, parts.values()))) > 1:  # a batch has columns of one length, so each becomes one list
+        parts = {k: pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), v) for k, v in parts.items()}
+    batch = pa.RecordBatch.from_pydict(parts)
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, batch.schema, options=WRITING) as out:
         out.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
 
 def unpacked(value: bytes) -> dict[str, pa.Array]:
     """The columns that ``packed`` made the value of."""
-    with pa.ipc.open_stream(value) as stream:
+    with pa.ipc.open_stream(value, options=READING) as stream:
         batch = stream.read_next_batch()
-    columns = {name: batch[name].flatten() for name in batch.schema.names}
+    columns = {name: x.flatten() if pa.types.is_list(x.type) else x for name, x in zip(batch.schema.names, batch.columns)}
     for name in [name for name in columns if f"{name} bytes" in columns]:
         offsets = np.concatenate([[0], np.cumsum(columns[name].to_numpy())]).astype(np.int32)
         data = columns.pop(f"{name} bytes").to_numpy()
