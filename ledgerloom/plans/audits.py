@@ -6,6 +6,7 @@ The audit clock defaults to 2026-10-31 00:00:00; pass ``as_of`` for another date
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import audit, quality
 from ledgerloom.operators.line_report import order_line_report as _line_report
 from ledgerloom.plans.ingest import write_and_read
-from ledgerloom.session import work_dir
+from ledgerloom.session import same_folder, work_dir
 from ledgerloom.tables import Tables
 
 AS_OF = audit.DEFAULT_AS_OF
@@ -107,12 +108,13 @@ def constraint_split(spark: SparkSession, root: str, out: str | None = None) ->
     target = out or work_dir(spark, "constraint_split")
     split = []
     for name, judge in (("shop_order", quality.judged_orders), ("order_detail", quality.judged_lines)):
-        # Judged once with all columns, so that neither output has to find its rows again by id.
-        rows = write_and_read(judge(t[name]), f"{target}/judged/{name}.parquet")
-        rows.where("reason is null").drop("reason").write.mode("overwrite").parquet(f"{target}/{name}.parquet")
-        rows.where("reason is not null").write.mode("overwrite").parquet(f"{target}/quarantine/{name}.parquet")
-        split.append(quality.split_rows(rows, name))
-    return split[0].unionByName(split[1])
+        rows = judge(t[name])
+        if same_folder(spark, target, root):  # the table is about to be replaced by its accepted rows
+            rows = write_and_read(rows, f"{target}/judged/{name}.parquet")
+        accepted = write_and_read(rows.where("reason is null").drop("reason"), f"{target}/{name}.parquet")
+        rejected = write_and_read(rows.where("reason is not null"), f"{target}/quarantine/{name}.parquet")
+        split += [quality.split_rows(part, name) for part in (accepted.withColumn("reason", F.lit(None).cast("string")), rejected)]
+    return reduce(DataFrame.unionByName, split)
 
 
 def required_field_split(spark: SparkSession, root: str) -> DataFrame:

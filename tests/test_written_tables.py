@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from ledgerloom.operators import linking
+from ledgerloom.operators import linking, quality
 from ledgerloom.plans import audits, catalog
 
 
@@ -40,6 +40,24 @@ def test_rows_with_the_same_id_are_written_once_each(spark, tmp_path):
         assert _ids(spark.read.parquet(f"{tmp_path}/out/quarantine/{name}.parquet")) == [2]
 
 
+def test_tables_can_be_replaced_by_their_accepted_rows(spark, odd, tmp_path):
+    for name in ("shop_order", "order_detail"):
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    split = audits.constraint_split(spark, str(tmp_path), out=f"file:{tmp_path}/")
+    for name in ("shop_order", "order_detail"):
+        assert spark.read.parquet(f"{tmp_path}/{name}.parquet").count() == split.where(f"ok and table_name = '{name}'").count() > 0
+
+
+def test_rows_are_judged_where_they_stand(spark):
+    rows = [(1, "a", "S"), (2, "a", "S"), (2, "a", "S"), (None, "a", "S"), (3, "a", None), (4, "a", None), (5, None, "S"),
+            (6, " ", "S"), (7, " ", "S"), (8, "b", "S"), (8, "b", "S")]
+    found = quality.judged_orders(spark.createDataFrame(rows, "id bigint, order_id string, store_id string"))
+    assert Counter((r.id, r.reason) for r in found.collect()) == Counter(
+        [(1, None), (2, "duplicate_key"), (2, "duplicate_key"), (None, None), (3, None), (4, None), (5, "required_order_id"),
+         (6, "required_order_id"), (7, "required_order_id"), (8, None), (8, None)])
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_written_links_are_the_returned_ones(spark, odd, tmp_path):
     returned = catalog.link_lines_to_products(spark, odd, out=str(tmp_path))
     written = spark.read.parquet(f"{tmp_path}/order_detail.parquet")
